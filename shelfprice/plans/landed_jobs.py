@@ -167,11 +167,10 @@ def decided_pages(spark: SparkSession, root: str, retailer: str, date=None) -> D
     return decide(parsed_pages(spark, root, retailer, date), retailer)
 
 
-ACCEPT_COLUMNS = LISTING + ["page_no", "page_id", "crawl_id", F.col("products").cast("int").alias("products")]
-
-
 def accept_pages(spark: SparkSession, root: str, retailer: str) -> DataFrame:
-    return decided_pages(spark, root, retailer).where("kept").select(*ACCEPT_COLUMNS)
+    return decided_pages(spark, root, retailer).where("kept").select(
+        *LISTING, "page_no", "page_id", "crawl_id", F.col("products").cast("int").alias("products")
+    )
 
 
 def accept_alfa_pages(spark: SparkSession, root: str) -> DataFrame:
