@@ -79,10 +79,12 @@ INGEST_COLUMNS = {
 # ----------------------------------------------------------------- extraction
 def parsed_pages(spark: SparkSession, root: str, retailer: str, date=None) -> DataFrame:
     """The retailer's landed pages, parsed, with ``ok`` and ``products``; for
-    alfa and gama also the configured ``page_size``.  ``date`` limits the
-    pages to one snapshot date (pushed down to the scan)."""
+    alfa and gama also the configured ``page_size``.  ``date`` (one date or a
+    list) limits the pages to those snapshot dates (pushed down to the scan)."""
     pages = landed_pages(spark, root).where(F.col("retailer") == retailer)
-    if date is not None:
+    if isinstance(date, (list, tuple)):
+        pages = pages.where(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in date]))
+    elif date is not None:
         pages = pages.where(F.col("snapshot_date") == F.lit(date).cast("date"))
     parsed = with_page_status(extract_pages(pages.select(*PAGE_COLUMNS, "html"), retailer))
     if retailer in ("alfa", "gama"):
@@ -339,10 +341,21 @@ def listing_completeness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def listing_report(spark: SparkSession, root: str, date=None) -> DataFrame:
+def listing_report(
+    spark: SparkSession,
+    root: str,
+    date=None,
+    decided: dict | None = None,
+    failed_retailers: set | None = None,
+) -> DataFrame:
     """Every configured listing of a crawl day – shop categories crossed with
     the stores that landed any page of that retailer that day – with pages
-    kept, products and outcome (not_crawled, failed, empty or written)."""
+    kept, products and outcome (not_crawled, failed, empty or written).
+
+    ``decided`` may hold already computed page decisions per retailer; a
+    retailer in ``failed_retailers`` reports its crawled listings as failed."""
+    decided = decided or {}
+    failed_retailers = failed_retailers or set()
     meta = landed_pages(spark, root).select(*LISTING)
     if date is not None:
         meta = meta.where(F.col("snapshot_date") == F.lit(date).cast("date"))
@@ -353,10 +366,11 @@ def listing_report(spark: SparkSession, root: str, date=None) -> DataFrame:
     outcomes = reduce(
         DataFrame.unionByName,
         [
-            _listing_outcomes(decided_pages(spark, root, r, date), r).select(
+            _listing_outcomes(decided[r] if r in decided else decided_pages(spark, root, r, date), r).select(
                 *LISTING, "pages_kept", "products_kept"
             )
             for r in RETAILERS
+            if r not in failed_retailers
         ],
     )
     report = universe.join(crawled, LISTING, "left").join(outcomes, LISTING, "left")

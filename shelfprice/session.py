@@ -16,6 +16,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     session (``spark.checkpoint.dir``) to a folder every executor can reach.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own
+        # temporary folder is shared by all of its executor threads.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="shelfprice-checkpoints-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before "
