@@ -268,9 +268,7 @@ def archive_listing_sizes(spark: SparkSession, root: str) -> DataFrame:
         F.lag("rows").over(w).alias("prev_rows"),
     )
     ratio = F.col("rows") / F.col("prev_rows")
-    return out.withColumn("ratio", ratio).withColumn(
-        "shrunk", F.coalesce(F.col("ratio") < 0.5, F.lit(False))
-    )
+    return out.withColumn("ratio", ratio).withColumn("shrunk", F.col("ratio") < 0.5)
 
 
 # ------------------------------------------------------------------- labels
