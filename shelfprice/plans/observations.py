@@ -187,10 +187,16 @@ def _day_number() -> F.Column:
     return F.datediff(F.col("snapshot_date"), F.lit("1970-01-01").cast("date"))
 
 
-def promotion_flags(spark: SparkSession, root: str, days: int = 28, min_obs: int = 3, ratio: float = 0.85) -> DataFrame:
-    """Observations priced at or below ``ratio`` of the median price of the
-    same product and store over the previous ``days`` days."""
-    priced = _priced(spark, root).withColumn("_day", _day_number())
+def promotion_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Observations priced at or below 85% of the median price of the same
+    product and store over the previous 28 days (at least 3 observations)."""
+    return promotion_flags_from(_priced(spark, root))
+
+
+def promotion_flags_from(priced: DataFrame, days: int = 28, min_obs: int = 3, ratio: float = 0.85) -> DataFrame:
+    """Priced observations at or below ``ratio`` of their key's median price
+    over the previous ``days`` days (needing ``min_obs`` observations)."""
+    priced = priced.withColumn("_day", _day_number())
     w = Window.partitionBy(*KEY).orderBy("_day").rangeBetween(-days, -1)
     ref = priced.select(
         *KEY, "snapshot_date", "price",
@@ -202,9 +208,14 @@ def promotion_flags(spark: SparkSession, root: str, days: int = 28, min_obs: int
     )
 
 
-def lowest_price_prior_30_days(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
-    """Each priced observation with the lowest price of the previous ``days`` days."""
-    priced = _priced(spark, root).withColumn("_day", _day_number())
+def lowest_price_prior_30_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each priced observation with the lowest price of the previous 30 days."""
+    return prior_low_from(_priced(spark, root))
+
+
+def prior_low_from(priced: DataFrame, days: int = 30) -> DataFrame:
+    """Each priced observation with its key's lowest price of the previous ``days`` days."""
+    priced = priced.withColumn("_day", _day_number())
     w = Window.partitionBy(*KEY).orderBy("_day").rangeBetween(-days, -1)
     out = priced.select(*KEY, "snapshot_date", "price", F.min("price").over(w).alias("prior_low"))
     return out.withColumn("below_prior_low", F.col("price") < F.col("prior_low"))
