@@ -116,23 +116,25 @@ def write_quarantine(spark: SparkSession, root: str, out_dir: str) -> None:
 
 
 # ------------------------------------------------------------- price summary
-def merged_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Name, price read from price text, source and folder date of every
-    well-formed archive row (alfa contributes its per-unit price text)."""
-    return with_source(well_formed_archive(spark, root)).select(
-        "product_name",
-        F.col("text_price").alias("price"),
-        "source",
-        "snapshot_date",
-    )
+def merged_prices(spark: SparkSession, root: str, corrected: bool = False) -> DataFrame:
+    """Name, price, source and folder date of every well-formed archive row.
+
+    By default the price is read from price text and alfa contributes its
+    per-unit price text, so the summary mixes bases; ``corrected`` uses alfa's
+    listed price instead."""
+    rows = with_source(well_formed_archive(spark, root))
+    price = F.col("text_price")
+    if corrected:
+        price = F.when(F.col("retailer") == "alfa", F.col("price")).otherwise(price)
+    return rows.select("product_name", price.alias("price"), "source", "snapshot_date")
 
 
 def price_summary_report(
-    spark: SparkSession, root: str, folder_date: date | str | None = None
+    spark: SparkSession, root: str, folder_date: date | str | None = None, corrected: bool = False
 ) -> DataFrame:
     """Merged name-price-source table of one folder date; the latest folder
     date when none is given.  Rows with a null price are kept."""
-    merged = merged_prices(spark, root)
+    merged = merged_prices(spark, root, corrected)
     if folder_date is None:
         latest = merged.agg(F.max("snapshot_date").alias("_d"))
         merged = merged.join(latest, merged["snapshot_date"] == latest["_d"], "left_semi")
@@ -141,10 +143,10 @@ def price_summary_report(
     return merged.select("product_name", "price", "source")
 
 
-def describe_prices(spark: SparkSession, root: str) -> DataFrame:
+def describe_prices(spark: SparkSession, root: str, corrected: bool = False) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max
     of the merged prices per source and folder date."""
-    merged = merged_prices(spark, root)
+    merged = merged_prices(spark, root, corrected)
     q = F.percentile(F.col("price"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return (
         merged.groupBy("source", "snapshot_date")
