@@ -20,7 +20,7 @@ from ..sources.archive import (
     well_formed_archive,
     with_source,
 )
-from ..session import ship_package
+from ..session import cut_lineage, ship_package
 from ..sources.tables import snapshot
 
 ARCHIVE_LISTING = ["retailer", "store_id", "category"]
@@ -378,6 +378,9 @@ def category_price_index(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("source", "category", "store_id", "product_id", "snapshot_date")
         .agg(F.min("price").alias("price"))
     )
+    # The item prices feed three branches (dates, current and previous side);
+    # materialise them once instead of re-reading the archive for each.
+    items = cut_lineage(items)
     group = ["source", "category"]
     dates = items.select(*group, "snapshot_date").distinct()
     w = Window.partitionBy(*group).orderBy("snapshot_date")
