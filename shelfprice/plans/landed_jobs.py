@@ -410,7 +410,7 @@ def crawl_timing_report(spark: SparkSession, root: str) -> DataFrame:
         *PAGE_COLUMNS, "landed_at", F.col("html").isNull().alias("_no_html")
     )
     failed = F.coalesce(F.col("status") != 200, F.lit(True)) | F.col("_no_html")
-    delay = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at"))
     agg = pages.groupBy("crawl_id").agg(
         F.first("retailer").alias("retailer"),
         F.first("store_id").alias("store_id"),
@@ -422,9 +422,7 @@ def crawl_timing_report(spark: SparkSession, root: str) -> DataFrame:
         F.max("fetched_at").alias("finished"),
         F.max(delay).alias("_delay"),
     )
-    seconds = (
-        F.unix_micros(F.col("finished").cast("timestamp")) - F.unix_micros(F.col("started").cast("timestamp"))
-    ) / 1_000_000
+    seconds = F.timestamp_diff("MICROSECOND", F.col("started"), F.col("finished")) / 1_000_000
     return agg.select(
         "crawl_id",
         "retailer",
@@ -459,5 +457,5 @@ def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
     pages = landed_pages(spark, root).select(
         "page_id", "crawl_id", "retailer", "snapshot_date", "fetched_at", "landed_at"
     )
-    micros = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at"))
     return pages.where(micros > 24 * 3600 * 1_000_000).withColumn("delay_hours", micros / 3.6e9)
