@@ -5,10 +5,10 @@
   Scoring joins each product's features to the per-class feature counts (the
   fan-out of a feature is at most the number of classes) and adds the
   per-class constant terms through a join with the class table.
-* :func:`train_ngram_labeler` / :func:`predict_ngram_labeler` – learns, for
-  every word n-gram of the names, how precisely it points to one label (for
-  example a brand written in the name) and labels a name by its most precise
-  n-gram.
+* :func:`train_brand_dictionary` / :func:`predict_brands` – learns the brands
+  written in names and finds them in new names (word-aligned, ignoring case);
+  a name with no known brand gets the capitalised word run that brands take
+  in the names (before the pack size).
 """
 
 from __future__ import annotations
@@ -85,30 +85,47 @@ def predict_naive_bayes(
     return best.select(*key, F.col(f"_b.{label}").alias(label))
 
 
-# ------------------------------------------------------------- n-gram labeler
-def train_ngram_labeler(docs: DataFrame, label: str, text: str, max_n: int = 4) -> DataFrame:
-    """Per (n-gram, label): how many documents hold the n-gram with that
-    label, and the precision of the n-gram for that label."""
-    words = name_words(F.col(text))
-    grams = F.array_distinct(F.concat(*[word_ngrams(words, n) for n in range(1, max_n + 1)]))
-    exploded = docs.select(label, F.explode(grams).alias("ngram"))
-    pair = exploded.groupBy("ngram", label).agg(F.count(F.lit(1)).alias("hits"))
-    per_gram = Window.partitionBy("ngram")
-    return pair.select(
-        "ngram",
-        label,
-        "hits",
-        (F.col("hits") / F.sum("hits").over(per_gram)).alias("precision"),
-        F.size(F.split("ngram", " ")).alias("length"),
+# ------------------------------------------------------------ brand labeler
+def train_brand_dictionary(docs: DataFrame, brand: str, max_words: int = 4) -> DataFrame:
+    """Known brands learned from labelled documents: the lower-cased word
+    sequence of each brand (``key``), its word count and its document count."""
+    known = docs.where(F.col(brand).isNotNull() & (F.trim(F.col(brand)) != "")).groupBy(brand).agg(
+        F.count(F.lit(1)).alias("support")
     )
-
-
-def predict_ngram_labeler(items: DataFrame, key: list[str], text: str, model: DataFrame, label: str, max_n: int = 4) -> DataFrame:
-    """Label of each item from its most precise known n-gram (ties: more
-    supporting documents, then the longer n-gram); null when none is known."""
+    words = name_words(F.col(brand))
+    return known.select(
+        F.array_join(words, " ").alias("key"),
+        F.size(words).alias("words"),
+        "support",
+        F.col(brand).alias("label"),
+    ).where((F.col("words") >= 1) & (F.col("words") <= max_words))
+
+
+def brand_span(name: Column) -> Column:
+    """The brand as written by name structure: before the first word holding
+    a digit (the pack size), the last run of capitalised words, never the
+    product's first word; null when there is none."""
+    words = F.split(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")), " ")
+    first_digit = F.array_position(F.transform(words, lambda w: w.rlike("[0-9]")), True).cast("int")
+    head = F.when(first_digit > 0, F.slice(words, 1, first_digit - 1)).otherwise(words)
+    caps = F.transform(head, lambda w, i: (i > 0) & w.rlike(r"^\p{Lu}"))
+    last_cap = (F.size(caps) - F.array_position(F.reverse(caps), True) + 1).cast("int")
+    has_cap = F.array_position(caps, True) > 0
+    before = F.filter(F.sequence(F.lit(1), last_cap), lambda i: ~F.element_at(caps, i.cast("int")))
+    start = (F.coalesce(F.array_max(before), F.lit(0)) + 1).cast("int")
+    span = F.array_join(F.slice(head, start, last_cap - start + 1), " ")
+    return F.when(has_cap & (F.size(head) > 1), span)
+
+
+def predict_brands(items: DataFrame, key: list[str], text: str, dictionary: DataFrame, max_words: int = 4) -> DataFrame:
+    """Brand of each item: the known brand whose words appear in the name
+    (most words first, then most support); otherwise the name's brand span."""
     words = name_words(F.col(text))
-    grams = F.array_distinct(F.concat(*[word_ngrams(words, n) for n in range(1, max_n + 1)]))
-    exploded = items.select(*key, F.explode(grams).alias("ngram"))
-    matched = exploded.join(model, "ngram")
-    best = matched.groupBy(*key).agg(F.max(F.struct("precision", "hits", "length", label)).alias("_b"))
-    return items.select(*key).distinct().join(best, key, "left").select(*key, F.col(f"_b.{label}").alias(label))
+    grams = F.array_distinct(F.concat(*[word_ngrams(words, n) for n in range(1, max_words + 1)]))
+    exploded = items.select(*key, F.explode(grams).alias("key"))
+    matched = exploded.join(dictionary, "key").groupBy(*key).agg(
+        F.max(F.struct("words", "support", "label")).alias("_b")
+    )
+    return items.join(matched, key, "left").select(
+        *key, F.coalesce(F.col("_b.label"), brand_span(F.col(text))).alias("label")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.packs import parse_pack_size, standardize_pack_size
 from ..functions.text import name_key, name_tokens
-from ..operators.name_models import predict_naive_bayes, predict_ngram_labeler, train_naive_bayes, train_ngram_labeler
+from ..operators.name_models import predict_brands, predict_naive_bayes, train_brand_dictionary, train_naive_bayes
 from ..operators.similarity import connected_components, jaccard_pairs
 from ..session import cut_lineage, ship_package
 from ..sources.archive import well_formed_archive
@@ -52,13 +52,14 @@ def held_out(product_id) -> F.Column:
 
 
 def brand_from_name(spark: SparkSession, root: str) -> DataFrame:
-    """Brand of beta, gama and held-out alfa products inferred from their names
-    with n-grams learned from alfa names and brands."""
+    """Brand of beta, gama and held-out alfa products inferred from their names,
+    with the brand vocabulary learned from alfa names and brands (alfa
+    products whose id ends in 0 or 5 are held out of training)."""
     alfa = snapshot(spark, root, "alfa").where(
         F.col("brand").isNotNull() & (F.col("brand") != "") & F.col("product_name").isNotNull()
     )
     train = alfa.where(F.col("product_id").isNull() | ~held_out(F.col("product_id")))
-    model = train_ngram_labeler(train.select("brand", "product_name"), "brand", "product_name")
+    model = train_brand_dictionary(train.select("brand"), "brand")
     alfa_rows = snapshot(spark, root, "alfa").where(F.col("product_id").isNotNull() & held_out(F.col("product_id")))
     rows = (
         alfa_rows.select(F.lit("alfa").alias("retailer"), "product_id", "product_name")
@@ -68,9 +69,9 @@ def brand_from_name(spark: SparkSession, root: str) -> DataFrame:
     )
     keys = rows.select("retailer", "product_id").distinct()
     names = most_frequent_name(rows, ["retailer", "product_id"])
-    predicted = predict_ngram_labeler(names, ["retailer", "product_id"], "product_name", model, "brand")
+    predicted = predict_brands(names, ["retailer", "product_id"], "product_name", model)
     return keys.join(predicted, ["retailer", "product_id"], "left").select(
-        "retailer", "product_id", F.col("brand").alias("predicted_brand")
+        "retailer", "product_id", F.col("label").alias("predicted_brand")
     )
 
 
