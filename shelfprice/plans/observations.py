@@ -93,7 +93,8 @@ def merge_current_prices(current: DataFrame, day: DataFrame) -> DataFrame:
     a, b = current.alias("a"), incoming.alias("b")
     joined = a.join(b, KEY, "full_outer")
     # The later priced day wins; on the same day the lower price wins, so the
-    # merge is commutative.  greatest() skips a side that was never priced.
+    # merge is commutative.  A side without a priced day (or absent from the
+    # outer join) has a null date, which orders first, so the other side wins.
     winner = F.greatest(
         F.struct(F.col("a.last_seen").alias("d"), (-F.col("a.price")).alias("np")),
         F.struct(F.col("b.last_seen").alias("d"), (-F.col("b.price")).alias("np")),
