@@ -13,7 +13,8 @@ import pytest
 
 from shelfprice.plans import ingest, landed_jobs, nutrition
 from shelfprice.sources.sinks import write_listing_rows
-from shelfprice.streaming.landed_stream import run_landed_stream
+from shelfprice.plans.observations import KEY, OBSERVATION, current_prices, landed_prices, observations_from, price_changes_from
+from shelfprice.streaming.landed_stream import read_versioned, run_landed_stream
 
 from .page_fixtures import DAY, LANDED_SCHEMA, alfa_page, beta_page, gama_page, page_row, write_tables
 
@@ -139,3 +140,10 @@ def test_stream_with_late_pages_equals_batch(spark, scratch):
     streamed = sorted(tuple(r) for r in handler.all_rows(spark).select(*ROW_KEYS).collect())
     assert streamed == _batch_rows(spark, tables)
     assert any(r[6] == "500" for r in streamed)
+    # Current prices and price alerts equal the batch results on landed rows.
+    obs = observations_from(None, landed_prices(spark, tables).select(*OBSERVATION, "price"))
+    current = read_versioned(spark, f"{out}/current_prices", "bucket").select(*KEY, "first_seen", "last_seen", "price")
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, current_prices(obs).collect()))
+    alerts = read_versioned(spark, f"{out}/price_alerts", "bucket").drop("bucket")
+    batch_alerts = price_changes_from(obs.where("price IS NOT NULL")).where("abs(change) >= 0.1")
+    assert sorted(map(tuple, alerts.select(*batch_alerts.columns).collect())) == sorted(map(tuple, batch_alerts.collect()))
