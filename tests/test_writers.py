@@ -147,3 +147,23 @@ def test_stream_with_late_pages_equals_batch(spark, scratch):
     alerts = read_versioned(spark, f"{out}/price_alerts", "bucket").drop("bucket")
     batch_alerts = price_changes_from(obs.where("price IS NOT NULL")).where("abs(change) >= 0.1")
     assert sorted(map(tuple, alerts.select(*batch_alerts.columns).collect())) == sorted(map(tuple, batch_alerts.collect()))
+
+
+def test_error_rate_stream_counts_late_rows_up_to_two_weeks(spark, scratch):
+    from shelfprice.streaming.landed_stream import run_error_rate_stream
+
+    day = DAY + dt.timedelta(days=20)
+    first = [page_row(1, 1, "alfa", "c", 1, "<html></html>", day=day), page_row(2, 2, "alfa", "c", 2, None, status=None, day=day)]
+    # Made-up late arrivals: 13 days late (counted) and 20 days late (excluded).
+    second = [
+        page_row(3, 3, "alfa", "c", 1, "<html></html>", day=day - dt.timedelta(days=13), late_days=13),
+        page_row(4, 4, "alfa", "c", 1, "<html></html>", day=day - dt.timedelta(days=20), late_days=20),
+    ]
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i, chunk in enumerate((first, second)):
+        pq.write_table(pa.Table.from_pylist(chunk, schema=LANDED_SCHEMA), os.path.join(source, f"part-{i}.parquet"))
+        table = run_error_rate_stream(spark, source, out, ckpt)
+    got = {(r.hour.date(), r.pages, r.failed) for r in table.collect()}
+    assert got == {(day, 2, 1), (day - dt.timedelta(days=13), 1, 0)}
