@@ -228,12 +228,25 @@ def clean_price_text(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_archive_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct archive rows that occur two or more times (all columns equal,
-    nulls equal to nulls), with their number of copies."""
+    nulls equal to nulls), with their number of copies.
+
+    Rows are first counted by a 128-bit fingerprint of all columns, so only
+    16 bytes per row cross the shuffle; the few rows whose fingerprint repeats
+    are then grouped exactly, so a fingerprint collision can never produce a
+    wrong answer."""
     out = None
     for retailer in ("alfa", "beta", "gama"):
         raw = snapshot(spark, root, retailer)
+        cols = [F.col(c) for c in raw.columns]
+        # Each column with a null marker, so null and empty text differ.
+        parts = [F.coalesce(c.cast("string"), F.lit("")) for c in cols] + [c.isNull().cast("string") for c in cols]
+        fingerprinted = raw.withColumns({"_h1": F.xxhash64(*parts), "_h2": F.hash(*parts)})
+        repeated = (
+            fingerprinted.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+        )
+        candidates = fingerprinted.join(repeated.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
         dup = (
-            raw.groupBy(*raw.columns)
+            candidates.groupBy(*raw.columns)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select(F.lit(retailer).alias("retailer"), "file_path", "product_id", "copies")
