@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ..session import ship_package
+from ..session import ship_package, spread_small_input
 from .page_parsers import MissingItem, parse_alfa_page, parse_beta_page, parse_gama_page, parse_product_page
 
 S = T.StringType()
@@ -164,14 +164,10 @@ def _mapper(layout: str, html_column: str):
 def extract_pages(df: DataFrame, layout: str, html_column: str = "html") -> DataFrame:
     """Parse every row's ``html`` with the given layout (alfa, beta, gama or
     product) and append the extracted fields; all other columns pass through."""
-    spark = df.sparkSession
-    ship_package(spark)
-    # A scan with fewer splits than task slots (one small file) would parse on
-    # a few cores; spread it.  Large inputs have splits to spare and keep
-    # their scan partitioning, so their HTML is never shuffled.
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
+    ship_package(df.sparkSession)
+    # Parsing is the heavy part: a small single-file input is spread over all
+    # task slots; large inputs keep their scan partitioning (no html shuffle).
+    df = spread_small_input(df)
     kept = [f for f in df.schema.fields if f.name != html_column]
     schema = T.StructType(kept + LAYOUT_FIELDS[layout])
     return df.mapInArrow(_mapper(layout, html_column), schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.packs import corrected_pack_amount, parse_pack_size, standardize_pack_size, unit_price
 from ..operators.tiers import three_tiers
-from ..sources.archive import archive_all, with_source
+from ..session import spread_small_input
 from ..sources.tables import RETAILERS, snapshot
 from .archive_reports import gama_labelled_rows, union_retailer_archive_prices
 
@@ -46,7 +46,7 @@ def _with_amounts(df: DataFrame, corrected: bool = False) -> DataFrame:
     std = corrected_pack_amount(name) if corrected else standardize_pack_size(parse_pack_size(name))
     # inline(array(...)) evaluates the rule chain once per row; selecting the
     # struct's fields directly would let the optimiser copy it per field.
-    return df.select("*", F.inline(F.array(std)))
+    return spread_small_input(df).select("*", F.inline(F.array(std)))
 
 
 def unit_price_report(spark: SparkSession, root: str) -> DataFrame:

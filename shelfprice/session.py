@@ -72,3 +72,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, parent))
     sc.addPyFile(archive)
     sc._shelfprice_shipped = True
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads ``df`` over all task slots when its scan yields fewer
+    partitions than slots (small single-file inputs), ahead of CPU-heavy
+    per-row work.  Large inputs have splits to spare and are returned as they
+    are, so their rows are never shuffled for this."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
