@@ -78,3 +78,37 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def similar_groups(
+    nodes: DataFrame, id_col: str, tokens_col: str, block_cols: list[str], threshold: float
+) -> DataFrame:
+    """``(node, label, group_size)`` for every node linked to at least one
+    other: links join nodes with equal (null-safe) block columns and token-set
+    Jaccard similarity >= ``threshold``; ``label`` is the smallest node id of
+    the connected component.
+
+    Nodes with identical token sets and blocks are collapsed to one
+    representative first and attached to it as a star, so repeated names
+    never produce all pairs; the similarity join runs between distinct sets
+    only."""
+    keyed = nodes.select(
+        F.col(id_col).alias("node"),
+        F.array_sort(F.array_distinct(tokens_col)).alias("_set"),
+        *block_cols,
+    ).where(F.size("_set") > 0)
+    group_keys = ["_set"] + block_cols
+    blocks = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")).alias(f"_k{i}") for i, c in enumerate(block_cols)]
+    nulls = [F.col(c).isNull().alias(f"_z{i}") for i, c in enumerate(block_cols)]
+    keyed = keyed.select("node", "_set", *block_cols, *blocks, *nulls)
+    join_keys = ["_set"] + [f"_k{i}" for i in range(len(block_cols))] + [f"_z{i}" for i in range(len(block_cols))]
+    reps = keyed.groupBy(*join_keys).agg(F.min("node").alias("rep"), F.first(F.struct(*block_cols)).alias("_b"))
+    stars = keyed.join(reps.select(*join_keys, "rep"), join_keys).where(F.col("node") != F.col("rep")).select(
+        F.col("rep").alias("a"), F.col("node").alias("b")
+    )
+    distinct_sets = reps.select("rep", "_set", *[F.col(f"_b.{c}").alias(c) for c in block_cols])
+    pairs = jaccard_pairs(distinct_sets, "rep", "_set", block_cols, threshold)
+    edges = cut_lineage(stars.unionByName(pairs))
+    linked = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
+    labels = connected_components(edges, linked)
+    return labels.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("label")))

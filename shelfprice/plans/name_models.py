@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.packs import parse_pack_size, standardize_pack_size
 from ..functions.text import name_key, name_tokens
 from ..operators.name_models import predict_brands, predict_naive_bayes, train_brand_dictionary, train_naive_bayes
-from ..operators.similarity import connected_components, jaccard_pairs
+from ..operators.similarity import similar_groups
 from ..session import cut_lineage, ship_package
 from ..sources.archive import well_formed_archive
 from ..sources.tables import shop_categories, snapshot
@@ -93,10 +93,7 @@ def near_duplicate_name_groups(spark: SparkSession, root: str, threshold: float
         F.inline(F.array(std)),
     )
     nodes = cut_lineage(nodes)
-    pairs = jaccard_pairs(nodes, "node", "tokens", ["amount", "amount_unit", "pieces"], threshold)
-    linked = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    labels = connected_components(pairs, linked)
-    sized = labels.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("label")))
-    return sized.join(nodes.select("node", "retailer", "product_id"), "node").select(
+    groups = similar_groups(nodes, "node", "tokens", ["amount", "amount_unit", "pieces"], threshold)
+    return groups.join(nodes.select("node", "retailer", "product_id"), "node").select(
         "retailer", "product_id", F.col("label").alias("group_id"), "group_size"
     )

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfprice.operators.similarity import connected_components, jaccard_pairs
+from shelfprice.operators.similarity import connected_components, jaccard_pairs, similar_groups
 from shelfprice.operators.tiers import optimal_three_cuts, three_tiers
 
 WORDS = ["arroz", "agulha", "extra", "bio", "gama", "beta", "500", "g", "1kg", "premium", "light", "o'lima"]
@@ -89,3 +89,28 @@ def test_three_tiers_groups(spark):
     df = spark.createDataFrame(rows, "g string, product_id string, v double")
     got = {(r.g, r.product_id): r.tier for r in three_tiers(df, ["g"], "v", "product_id").collect()}
     assert got == {("a", "p0"): 1, ("a", "p1"): 1, ("a", "p2"): 1, ("a", "p3"): 2, ("a", "p4"): 2, ("a", "p5"): 3, ("a", "p6"): 3}
+
+
+def test_similar_groups_match_brute_force(spark):
+    nodes = _nodes(n=90, seed=9)
+    # Repeated identical names must join one group without listing all pairs.
+    nodes += [(f"r{i:02d}", ["arroz"], None, 1.0) for i in range(12)]
+    df = spark.createDataFrame(nodes, "node string, tokens array<string>, unit string, amount double")
+    got = {(r.node, r.label, r.group_size) for r in similar_groups(df, "node", "tokens", ["unit", "amount"], 0.8).collect()}
+    parent = {n[0]: n[0] for n in nodes}
+
+    def find(v):
+        while parent[v] != v:
+            v = parent[v]
+        return v
+
+    for (a, ta, ua, aa), (b, tb, ub, ab) in itertools.combinations(nodes, 2):
+        sa, sb = set(ta), set(tb)
+        if ua == ub and aa == ab and sa and sb and len(sa & sb) / len(sa | sb) >= 0.8:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in parent:
+        members.setdefault(find(n), []).append(n)
+    want = {(n, min(m), len(m)) for m in members.values() if len(m) > 1 for n in m}
+    assert got == want
