@@ -459,3 +459,18 @@ def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
     )
     micros = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at"))
     return pages.where(micros > 24 * 3600 * 1_000_000).withColumn("delay_hours", micros / 3.6e9)
+
+
+def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per retailer and crawl day: configured listings (categories × stores
+    that landed pages), and how many were not crawled, failed, came back
+    empty or were written, with the written share."""
+    report = listing_report(spark, root)
+    counts = report.groupBy("retailer", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("listings"),
+        *[
+            F.sum((F.col("outcome") == o).cast("long")).alias(o)
+            for o in ("not_crawled", "failed", "empty", "written")
+        ],
+    )
+    return counts.withColumn("written_share", F.col("written") / F.col("listings"))

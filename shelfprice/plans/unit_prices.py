@@ -216,3 +216,32 @@ def price_tiers_per_category(spark: SparkSession, root: str) -> DataFrame:
     latest = values.withColumn("_last", F.max("snapshot_date").over(Window.partitionBy(*group)))
     values = latest.where(F.col("snapshot_date") == F.col("_last")).select(*group, "product_id", "price_per_unit")
     return three_tiers(values, group, "price_per_unit", "product_id")
+
+
+def unit_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily lowest price per gram or millilitre of every product, over stores,
+    from the archive and the landed pages together, with the pack amount and
+    listed price of that cheapest row (follows shrinkflation: a smaller pack
+    at the same price shows as a higher unit price)."""
+    from .observations import landed_prices
+
+    archive = union_retailer_archive_prices(spark, root).select(
+        "retailer", "product_id", "snapshot_date", "product_name", "price"
+    )
+    landed = landed_prices(spark, root).select("retailer", "product_id", "snapshot_date", "product_name", "price")
+    rows = _with_amounts(
+        archive.unionByName(landed).where(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
+    )
+    priced = rows.withColumn("price_per_unit", unit_price(F.col("price"), F.col("amount"))).where(
+        F.col("price_per_unit").isNotNull()
+    )
+    best = F.min(F.struct("price_per_unit", "amount", "price"))
+    return priced.groupBy("retailer", "product_id", "snapshot_date", "amount_unit").agg(best.alias("_b")).select(
+        "retailer",
+        "product_id",
+        "snapshot_date",
+        "amount_unit",
+        F.col("_b.amount").alias("amount"),
+        F.col("_b.price").alias("price"),
+        F.col("_b.price_per_unit").alias("price_per_unit"),
+    )

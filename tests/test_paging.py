@@ -132,3 +132,12 @@ def test_ingest_rows_and_reports(spark, root):
     assert complete[("alfa", "total5")] and not complete[("alfa", "failed2")]
     assert complete[("beta", "nopager")] and not complete[("beta", "last3")]
     assert complete[("gama", "short_middle")] and not complete[("gama", "all_full")]
+
+
+def test_crawl_coverage_adds_up(spark, root):
+    rows = landed_jobs.crawl_coverage(spark, root).collect()
+    for r in rows:
+        assert r.listings == r.not_crawled + r.failed + r.empty + r.written
+    by_retailer = {r.retailer: r for r in rows}
+    assert by_retailer["gama"].not_crawled == 1
+    assert (by_retailer["alfa"].failed, by_retailer["alfa"].empty) == (1, 1)
