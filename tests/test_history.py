@@ -110,3 +110,22 @@ def test_windowed_reference_prices(spark):
         assert (key in flags) == flagged, key
         if flagged:
             assert flags[key].reference == pytest.approx(statistics.median(window28))
+
+
+def test_unit_price_history_is_the_daily_minimum(spark, sf001):
+    from shelfprice.plans.unit_prices import unit_price_history, unit_prices_all_retailers
+
+    history = unit_price_history(spark, sf001)
+    rows = history.collect()
+    assert len({(r.retailer, r.product_id, r.snapshot_date, r.amount_unit) for r in rows}) == len(rows)
+    assert all(r.price_per_unit == pytest.approx(r.price / r.amount) for r in rows)
+    # Never above the archive's own cheapest row of that product and day.
+    archive = (
+        unit_prices_all_retailers(spark, sf001)
+        .where(F.col("price_per_unit").isNotNull())
+        .groupBy("retailer", "product_id", "snapshot_date", "amount_unit")
+        .agg(F.min("price_per_unit").alias("m"))
+    )
+    joined = history.join(archive, ["retailer", "product_id", "snapshot_date", "amount_unit"])
+    assert joined.where(F.col("price_per_unit") > F.col("m") + 1e-12).count() == 0
+    assert joined.count() == archive.count()
