@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 
 def name_words(name: Column) -> Column:
-    """Lower-cased words of a name (white-space runs split, ends trimmed)."""
-    cleaned = F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
+    """Lower-cased words of a name (white-space runs split, ends trimmed); a
+    null name has no words."""
+    cleaned = F.trim(F.regexp_replace(F.lower(F.coalesce(name, F.lit(""))), r"(?U)\s+", " "))
     return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(F.split(cleaned, " "))
 
 

@@ -41,7 +41,10 @@ def category_classifier_from_names(spark: SparkSession, root: str) -> DataFrame:
     products = all_ingested(spark, root, ["retailer", "product_id", "product_name"]).where(
         F.col("product_id").isNotNull() & (F.col("product_id") != "")
     )
-    items = most_frequent_name(products, ["retailer", "product_id"])
+    # Every landed product gets a prediction; one without any name is scored
+    # by the class priors alone.
+    keys = products.select("retailer", "product_id").distinct()
+    items = keys.join(most_frequent_name(products, ["retailer", "product_id"]), ["retailer", "product_id"], "left")
     predicted = predict_naive_bayes(items, ["retailer", "product_id"], "retailer", "category", "product_name", classes, counts)
     return predicted.select("retailer", "product_id", F.col("category").alias("predicted_category"))
 
