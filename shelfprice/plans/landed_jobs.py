@@ -285,30 +285,30 @@ def running_rows_by_page(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _listing_outcomes(decided: DataFrame, retailer: str) -> DataFrame:
-    """Per listing of the current crawls: kept pages, kept products and the
-    completeness verdict."""
-    agg = decided.groupBy(*LISTING).agg(
+    """Per listing of the current crawls: kept pages, kept products, the
+    page-1 total (alfa) and whether the kept pages cover the whole listing:
+    alfa – the kept products reach the page-1 total; beta – every planned
+    page was kept and at least one was planned; gama – the last kept page is
+    short."""
+    kept_products = F.sum(F.when(F.col("kept"), F.col("products")))
+    measures = [
         F.sum(F.col("kept").cast("int")).alias("pages_kept"),
-        F.coalesce(F.sum(F.when(F.col("kept"), F.col("products"))), F.lit(0)).cast("bigint").alias("products_kept"),
-        F.sum(F.col("planned").cast("int")).alias("_planned") if retailer != "gama" else F.lit(0).alias("_planned"),
-        F.max(F.when(F.col("page_no") == 1, F.col("total"))).alias("expected_total")
-        if retailer == "alfa"
-        else F.lit(None).cast("bigint").alias("expected_total"),
-        F.max(F.when(F.col("kept"), F.struct("page_no", "products", "page_size"))).alias("_last_kept")
-        if retailer == "gama"
-        else F.lit(None).alias("_last_kept"),
-        F.sum(F.when(F.col("planned") & ~F.col("kept"), 1).otherwise(0)).alias("_planned_missed")
-        if retailer == "beta"
-        else F.lit(0).alias("_planned_missed"),
-        F.max("planned_pages").alias("_planned_pages") if retailer == "beta" else F.lit(None).alias("_planned_pages"),
-    )
+        F.coalesce(kept_products, F.lit(0)).cast("bigint").alias("products_kept"),
+    ]
     if retailer == "alfa":
+        measures.append(F.max(F.when(F.col("page_no") == 1, F.col("total"))).alias("expected_total"))
         complete = F.col("expected_total").isNotNull() & (F.col("products_kept") >= F.col("expected_total"))
-    elif retailer == "beta":
-        # Every planned page kept: planned pages never landed count as missed.
-        complete = (F.col("_planned_pages") >= 1) & (F.col("pages_kept") == F.col("_planned_pages"))
     else:
+        measures.append(F.lit(None).cast("bigint").alias("expected_total"))
+    if retailer == "beta":
+        # Planned pages that never landed are not kept, so they count as missed.
+        measures.append(F.max("planned_pages").alias("_planned_pages"))
+        complete = (F.col("_planned_pages") >= 1) & (F.col("pages_kept") == F.col("_planned_pages"))
+    if retailer == "gama":
+        last_kept = F.max(F.when(F.col("kept"), F.struct("page_no", "products", "page_size")))
+        measures.append(last_kept.alias("_last_kept"))
         complete = F.col("_last_kept.products") < F.col("_last_kept.page_size")
+    agg = decided.groupBy(*LISTING).agg(*measures)
     return agg.withColumn("complete", F.coalesce(complete, F.lit(False)))
 
 
