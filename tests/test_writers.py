@@ -167,3 +167,17 @@ def test_error_rate_stream_counts_late_rows_up_to_two_weeks(spark, scratch):
         table = run_error_rate_stream(spark, source, out, ckpt)
     got = {(r.hour.date(), r.pages, r.failed) for r in table.collect()}
     assert got == {(day, 2, 1), (day - dt.timedelta(days=13), 1, 0)}
+
+
+def test_snapshot_csv_rows_keep_page_order(spark, root, scratch):
+    from shelfprice.plans.ingest import snapshot_csv_rows
+
+    rows = landed_jobs.ingest_listings(spark, root, "alfa")
+    out = os.path.join(scratch, "ordered")
+    from shelfprice.sources.sinks import write_csv
+
+    write_csv(snapshot_csv_rows(rows, "alfa"), out, ["store", "day", "cat"])
+    for path in glob.glob(f"{out}/**/*.csv", recursive=True):
+        with open(path, newline="", encoding="utf-8") as fh:
+            ids = [int(r[1]) for r in list(csv.reader(fh))[1:]]
+        assert ids == sorted(ids)
