@@ -111,4 +111,5 @@ def similar_groups(
     edges = cut_lineage(stars.unionByName(pairs))
     linked = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     labels = connected_components(edges, linked)
-    return labels.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("label")))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").select("node", "label", "group_size")

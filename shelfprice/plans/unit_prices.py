@@ -213,8 +213,10 @@ def price_tiers_per_category(spark: SparkSession, root: str) -> DataFrame:
     latest archive date, by optimal one-dimensional clustering of log prices."""
     values = cheapest_per_product(spark, root)
     group = ["source", "category", "amount_unit"]
-    latest = values.withColumn("_last", F.max("snapshot_date").over(Window.partitionBy(*group)))
-    values = latest.where(F.col("snapshot_date") == F.col("_last")).select(*group, "product_id", "price_per_unit")
+    # Latest date per group as a partial aggregate joined back (one small row
+    # per group), not a window that would hold a category's whole history.
+    latest = values.groupBy(*group).agg(F.max("snapshot_date").alias("snapshot_date"))
+    values = values.join(latest, group + ["snapshot_date"], "left_semi").select(*group, "product_id", "price_per_unit")
     return three_tiers(values, group, "price_per_unit", "product_id")
 
 
