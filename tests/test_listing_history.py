@@ -41,8 +41,13 @@ def root(spark, tmp_path_factory):
             ("Arroz 1kg", "7", 1.0, None, "Marca", "X", None, None, None, "c", "2024-10-03", "Alfa", "raw/alfa/000003/20241003/c.csv"),
             ("Arroz 1kg", "7", 1.0, None, "Outra", "X", None, None, None, "c", "2024-10-05", "Alfa", "raw/alfa/000001/20241005/c.csv"),
         ],
-        "beta": [],
-        "gama": [],
+        "beta": [
+            ("a", "a 1 kg", "0,90€ / UN", None, None, None, "beta-market", "20250201_070000", "raw/beta/000001/20250201/beta-c.csv"),
+            ("z", "z 1 kg", "5,00€ / UN", None, None, None, "beta-market", "20250201_070000", "raw/beta/000001/20250201/beta-c.csv"),
+        ],
+        "gama": [
+            ("g7", "ARROZ\u00a0 1KG", 0.8, "A", None, None, None, None, None, "[]", None, "gama", "20241001", "raw/gama/000001/20241001/c_20241001.csv"),
+        ],
     }
     for retailer, data in rows.items():
         spark.createDataFrame(data, TABLE_SCHEMAS[f"{retailer}_snapshot"]).write.parquet(
@@ -82,3 +87,22 @@ def test_attribute_versions(spark, root):
         (3, 4, "ARROZ 1KG", "Marca", False),
         (5, None, "Arroz 1kg", "Outra", True),
     ]
+
+
+def test_observation_origins(spark, root):
+    got = {
+        (r.retailer, r.product_id, r.snapshot_date.day): (r.price, r.rows, r.origin)
+        for r in observations.price_observations(spark, root).where("retailer = 'beta'").collect()
+    }
+    assert got[("beta", "a", 1)] == (0.9, 2, "both")
+    assert got[("beta", "z", 1)] == (5.0, 1, "archive")
+    assert got[("beta", "b", 1)] == (2.0, 1, "landed")
+    assert got[("beta", "a", 2)] == (1.0, 2, "landed")
+
+
+def test_cross_retailer_gap_ignores_case_and_spacing(spark, root):
+    from shelfprice.plans.archive_reports import cross_retailer_price_gap
+
+    (row,) = cross_retailer_price_gap(spark, root).collect()
+    assert (row.name_key, row.sources, row.min_price, row.max_price, row.cheapest) == ("arroz 1kg", 2, 0.8, 1.0, "Gama")
+    assert row.gap == pytest.approx(0.25)
