@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.prices import strip_text
 from ..operators.extract import extract_pages
-from ..session import cut_lineage
+from ..session import cut_lineage, path_exists
 from ..sources.tables import product_pages
 
 
@@ -117,12 +117,9 @@ def write_nutrition(spark: SparkSession, root: str, table_dir: str) -> None:
     """Writes the nutrition table (one row per product); when the table exists
     the fresh records replace those of refetched products."""
     fresh = nutrition_records(parsed_product_pages(spark, root))
-    try:
-        existing = spark.read.parquet(table_dir)
-        merged = merge_nutrition(existing, fresh)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
+    if path_exists(spark, table_dir):
+        merged = merge_nutrition(spark.read.parquet(table_dir), fresh)
+    else:
         merged = fresh
     # The merge reads the table it replaces, so stage the result in the
     # checkpoint folder first.
