@@ -247,3 +247,32 @@ def unit_price_history(spark: SparkSession, root: str) -> DataFrame:
         F.col("_b.price").alias("price"),
         F.col("_b.price_per_unit").alias("price_per_unit"),
     )
+
+
+def pack_size_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of a product's standard pack amount between its consecutive
+    observed days (per retailer, product and unit, from the daily cheapest
+    row), with the listed prices on both days, whether the price stayed, and
+    the resulting change of the price per unit."""
+    daily = unit_price_history(spark, root)
+    w = Window.partitionBy("retailer", "product_id", "amount_unit").orderBy("snapshot_date")
+    with_prev = daily.select(
+        "*",
+        F.lag("snapshot_date").over(w).alias("prev_date"),
+        F.lag("amount").over(w).alias("prev_amount"),
+        F.lag("price").over(w).alias("prev_price"),
+        F.lag("price_per_unit").over(w).alias("prev_price_per_unit"),
+    )
+    return with_prev.where(F.col("prev_amount").isNotNull() & (F.col("amount") != F.col("prev_amount"))).select(
+        "retailer",
+        "product_id",
+        "amount_unit",
+        "prev_date",
+        "snapshot_date",
+        "prev_amount",
+        "amount",
+        "prev_price",
+        "price",
+        (F.col("price") == F.col("prev_price")).alias("price_kept"),
+        (F.col("price_per_unit") / F.col("prev_price_per_unit") - 1).alias("unit_price_change"),
+    )

@@ -129,3 +129,14 @@ def test_unit_price_history_is_the_daily_minimum(spark, sf001):
     joined = history.join(archive, ["retailer", "product_id", "snapshot_date", "amount_unit"])
     assert joined.where(F.col("price_per_unit") > F.col("m") + 1e-12).count() == 0
     assert joined.count() == archive.count()
+
+
+def test_pack_size_changes_are_consistent(spark, sf001):
+    from shelfprice.plans.unit_prices import pack_size_changes
+
+    rows = pack_size_changes(spark, sf001).collect()
+    for r in rows:
+        assert r.prev_date < r.snapshot_date and r.amount != r.prev_amount
+        assert r.price_kept == (r.price == r.prev_price)
+        expected = (r.price / r.amount) / (r.prev_price / r.prev_amount) - 1
+        assert r.unit_price_change == pytest.approx(expected)

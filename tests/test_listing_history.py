@@ -106,3 +106,24 @@ def test_cross_retailer_gap_ignores_case_and_spacing(spark, root):
     (row,) = cross_retailer_price_gap(spark, root).collect()
     assert (row.name_key, row.sources, row.min_price, row.max_price, row.cheapest) == ("arroz 1kg", 2, 0.8, 1.0, "Gama")
     assert row.gap == pytest.approx(0.25)
+
+
+def test_pack_size_changes_flag_shrinking_packs(spark, tmp_path):
+    from shelfprice.plans.unit_prices import pack_size_changes
+
+    folder = str(tmp_path)
+    write_tables(folder, [], [("beta", "c", None)])
+    # Made-up archive rows: the same product shrinks from 1 kg to 900 g at one price.
+    gama = [
+        ("g1", "Arroz 1kg", 2.0, None, None, None, None, None, None, "[]", None, "gama", "20241001", "raw/gama/000001/20241001/c_20241001.csv"),
+        ("g1", "Arroz 1kg", 2.0, None, None, None, None, None, None, "[]", None, "gama", "20241002", "raw/gama/000001/20241002/c_20241002.csv"),
+        ("g1", "Arroz 900g", 2.0, None, None, None, None, None, None, "[]", None, "gama", "20241003", "raw/gama/000001/20241003/c_20241003.csv"),
+    ]
+    for retailer, data in (("alfa", []), ("beta", []), ("gama", gama)):
+        spark.createDataFrame(data, TABLE_SCHEMAS[f"{retailer}_snapshot"]).write.parquet(
+            os.path.join(folder, f"{retailer}_snapshot.parquet")
+        )
+    (row,) = pack_size_changes(spark, folder).collect()
+    assert (row.product_id, row.prev_amount, row.amount, row.price_kept) == ("g1", 1000.0, 900.0, True)
+    assert row.prev_date.day == 2 and row.snapshot_date.day == 3
+    assert row.unit_price_change == pytest.approx(1000 / 900 - 1)
