@@ -148,3 +148,51 @@ def nutrient_values(spark: SparkSession, root: str) -> DataFrame:
         "product_id", "nutrient_key", F.row_number().over(w).cast("int").alias("ordinal"),
         "value", "upper_bound", "unit",
     )
+
+
+def _record_fields(usable: DataFrame) -> DataFrame:
+    """One row per (fetch, field) of a usable fetch: the three serving
+    fields, ``nutrient:<name>`` (first row of a name) and
+    ``description:<heading>`` (last duplicate heading wins)."""
+    serving = F.array(
+        *[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in ("reference_intake", "serving_size", "serving_unit")]
+    )
+    nutrients = F.transform(
+        F.filter(
+            F.transform("nutrients", lambda n, i: F.struct(i.alias("i"), n["nutrient"].alias("k"), n["quantity"].alias("v"))),
+            lambda x: ~F.exists(
+                F.transform("nutrients", lambda n, j: F.struct(j.alias("j"), n["nutrient"].alias("k"))),
+                lambda y: (y["k"] == x["k"]) & (y["j"] < x["i"]),
+            ),
+        ),
+        lambda x: F.struct(F.concat(F.lit("nutrient:"), x["k"]).alias("field"), x["v"].alias("value")),
+    )
+    sections = F.transform(
+        last_heading_wins(F.col("sections")),
+        lambda s: F.struct(F.concat(F.lit("description:"), s["heading"]).alias("field"), s["value"].alias("value")),
+    )
+    fields = F.concat(serving, nutrients, sections)
+    return usable.select("product_id", "fetch_id", F.inline(fields))
+
+
+def nutrition_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of a product's nutrition record that differ between consecutive
+    usable fetches (ordered by fetched_at, then fetch_id): changed, added
+    (``prev_value`` null) or removed (``value`` null) fields."""
+    usable = parsed_product_pages(spark, root).where(F.col("serving_ok") & F.col("description_ok"))
+    w = Window.partitionBy("product_id").orderBy("fetched_at", "fetch_id")
+    pairs = usable.select("product_id", "fetch_id", F.lag("fetch_id").over(w).alias("prev_fetch_id")).where(
+        F.col("prev_fetch_id").isNotNull()
+    )
+    fields = _record_fields(usable)
+    cur = pairs.join(fields, ["product_id", "fetch_id"]).select(
+        "product_id", "fetch_id", "prev_fetch_id", "field", "value"
+    )
+    prev = pairs.join(
+        fields.withColumnRenamed("fetch_id", "prev_fetch_id").withColumnRenamed("value", "prev_value"),
+        ["product_id", "prev_fetch_id"],
+    ).select("product_id", "fetch_id", "prev_fetch_id", "field", "prev_value")
+    both = cur.join(prev, ["product_id", "fetch_id", "prev_fetch_id", "field"], "full_outer")
+    return both.where(~F.col("value").eqNullSafe(F.col("prev_value"))).select(
+        "product_id", "prev_fetch_id", "fetch_id", "field", "prev_value", "value"
+    )

@@ -181,3 +181,38 @@ def test_snapshot_csv_rows_keep_page_order(spark, root, scratch):
         with open(path, newline="", encoding="utf-8") as fh:
             ids = [int(r[1]) for r in list(csv.reader(fh))[1:]]
         assert ids == sorted(ids)
+
+
+def test_nutrition_changes_between_fetches(spark, scratch):
+    # Made-up product pages: one product fetched twice with a changed serving
+    # size, a changed nutrient, a new section and a dropped one.
+    schema = pa.schema([("fetch_id", pa.int64()), ("retailer", pa.string()), ("product_id", pa.string()),
+                        ("url", pa.string()), ("fetched_at", pa.timestamp("us")), ("html", pa.string())])
+
+    def page(serving, salt, sections):
+        rows = "".join(
+            f'<p class="mb-0">{h}:</p><p>{v}</p>' for h, v in sections
+        )
+        return (
+            f'<div class="serving-size"><p>Porção</p><p>{serving}</p></div>'
+            '<div class="nutrients-table"><div class="nutrients-row">h</div>'
+            f'<div class="nutrients-row"><div class="nutriInfo-details">sal</div><div class="nutriInfo-details">{salt}</div>'
+            '<div class="nutriInfo-details">g</div></div></div>'
+            f'<div class="ct-pdp--description-content">{rows}</div>'
+        )
+
+    t0 = dt.datetime(2025, 2, 1, 8)
+    pq.write_table(pa.Table.from_pylist([
+        {"fetch_id": 1, "retailer": "alfa", "product_id": "7", "url": "u", "fetched_at": t0,
+         "html": page("100", "0,1", [("Origem", "Portugal"), ("Marca", "X")])},
+        {"fetch_id": 2, "retailer": "alfa", "product_id": "7", "url": "u", "fetched_at": t0 + dt.timedelta(days=1),
+         "html": page("90", "0,1", [("Origem", "Espanha"), ("Alergénios", "leite")])},
+        {"fetch_id": 3, "retailer": "alfa", "product_id": "8", "url": "u", "fetched_at": t0, "html": page("50", "1", [])},
+    ], schema=schema), os.path.join(scratch, "product_pages.parquet"))
+    got = {(r.prev_fetch_id, r.fetch_id, r.field, r.prev_value, r.value) for r in nutrition.nutrition_changes(spark, scratch).collect()}
+    assert got == {
+        (1, 2, "serving_size", "100", "90"),
+        (1, 2, "description:Origem", "Portugal", "Espanha"),
+        (1, 2, "description:Marca", "X", None),
+        (1, 2, "description:Alergénios", None, "leite"),
+    }
