@@ -141,3 +141,13 @@ def test_name_key_and_labels(spark):
     assert [(x.alt, x.title) for x in rows[0].labels] == [("bio", "Biológico"), ("pt", "Pão d'Avó")]
     assert rows[1].k == "figo" and rows[1].labels == []
     assert rows[2].labels is None
+
+
+def test_counter_total_default_and_corrected(spark):
+    from shelfprice.operators.paging import counter_total
+
+    df = spark.createDataFrame(
+        [("216 de 500",), ("216 de 1.234",), ("sem resultados",), (None,), ("0 de 0",), ("9" * 30,)], "t string"
+    )
+    rows = df.select(counter_total(F.col("t")).alias("d"), counter_total(F.col("t"), corrected=True).alias("c")).collect()
+    assert [(r.d, r.c) for r in rows] == [(500, 500), (234, 1234), (None, None), (None, None), (0, 0), (None, None)]
