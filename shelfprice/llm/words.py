@@ -77,7 +77,7 @@ def word_keys(words: Words, fold_case: bool = False) -> np.ndarray:
     """A 64-bit key for every word; ``fold_case`` takes A-Z as a-z."""
     if not len(words.starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _power_tables(len(words.data))
+    power, inverse = power_tables(len(words.data))
     table = _folded if fold_case else _plain
     sums = np.add.reduceat(table[words.data] * power[: len(words.data)], words.starts)
     return mixed(sums * inverse[words.starts])
@@ -87,7 +87,7 @@ class Runs:
     """Keys of runs of consecutive words."""
 
     def __init__(self, keys: np.ndarray):
-        self._power, self._inverse = _power_tables(len(keys) + 1)
+        self._power, self._inverse = power_tables(len(keys) + 1)
         self._sums = np.zeros(len(keys) + 1, np.uint64)
         np.cumsum(keys * self._power[: len(keys)], out=self._sums[1:])
 
@@ -112,7 +112,7 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) < size:
