@@ -43,6 +43,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint folder and read back.
+
+    Like :func:`cut_lineage`, but stored by column and compressed, for tables that
+    are large and read more than once.  The files stay until the folder is cleared.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (once per context).
 
