@@ -10,7 +10,8 @@ Which pairs are counted is decided exactly, by what a link implies:
   The lowest part of the order is enough to find most such documents, so only
   that part of every set is shuffled;
 * two linked documents share one of the rarest shingles of each (as many as a
-  link may miss, and one), so only documents that meet there can be linked;
+  link may miss, and one), so only documents that meet there can be linked.  This
+  too needs the lowest part of the order only, but for some short texts;
 * the parity bitmaps of two sets bound their difference from below.
 
 Copies with equal sets are one node.  Thousands of near copies are not compared
@@ -63,8 +64,10 @@ def near_duplicate_groups(
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    heads = cut_lineage(rows.mapInArrow(_sets(shingle_words, HEAD), _SCHEMA).drop(*_BITMAP))
-    holders = _with_shared_shingles(heads, min_percent)
+    # Shingles are cheaper to compute again than to store.
+    heads = rows.mapInArrow(_sets(shingle_words, HEAD), _SCHEMA)
+    members = cut_lineage(heads.select("doc", "n_shingles", "set_key"))
+    holders = _with_shared_shingles(heads, members, min_percent)
     texts = rows.join(holders.select("doc").distinct(), "doc", "left_semi")
     sets = cut_lineage(
         texts.mapInArrow(_sets(shingle_words, FRAGMENTS), _SCHEMA)
@@ -72,7 +75,7 @@ def near_duplicate_groups(
         .dropDuplicates(["set_key"])
     )
     labels = _components(sets, min_percent)
-    labelled = heads.join(labels, "set_key", "left").select(
+    labelled = members.join(labels, "set_key", "left").select(
         "doc",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component"),
@@ -128,7 +131,7 @@ def _spare(n: Column, min_percent: int) -> Column:
     return F.floor(n * (100 - min_percent) / F.lit(100)).cast("long")
 
 
-def _with_shared_shingles(heads: DataFrame, min_percent: int) -> DataFrame:
+def _with_shared_shingles(heads: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
     """``set_key, doc``: one holder of each set that may have a partner."""
     shingles = heads.select("set_key", F.explode(F.flatten("fragments")).alias("shingle"))
     unshared = (
@@ -138,7 +141,7 @@ def _with_shared_shingles(heads: DataFrame, min_percent: int) -> DataFrame:
         .groupBy("set_key")
         .agg(F.count(F.lit(1)).alias("unshared"))
     )
-    holders = heads.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("n"))
+    holders = members.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("n"))
     return cut_lineage(
         holders.join(unshared, "set_key", "left")
         .where(F.coalesce("unshared", F.lit(0)) <= _spare(F.col("n"), min_percent))
@@ -148,41 +151,55 @@ def _with_shared_shingles(heads: DataFrame, min_percent: int) -> DataFrame:
 
 def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     """``set_key, component`` of all sets that are linked with another."""
-    meetings = cut_lineage(_rarest(sets, min_percent))
+    meetings = cut_lineage(_meetings(sets, min_percent))
     fragments = sets.select("set_key", "n_shingles", F.posexplode("fragments").alias("fragment", "shingles"))
-    empty = sets.sparkSession.createDataFrame([], "src long, dst long")
-    links, labels = empty, None
-    for leads in ("typical", 1, 2, 3, None):
+    links, labels = sets.sparkSession.createDataFrame([], "src long, dst long"), None
+    drawn = [F.xxhash64("set_key", F.lit(draw)) for draw in range(6)]
+    for leads in ([F.col("typical")], drawn[:3], drawn[3:], []):
         met = meetings.withColumn("component", F.col("set_key"))
         if labels is not None:
             met = meetings.join(labels, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        pairs = _across_components(met, min_percent) if leads is None else _with_lead(met, leads, min_percent)
+        pairs = _with_leads(met, leads, min_percent) if leads else _across_components(met, min_percent)
         links = cut_lineage(links.unionByName(_linked(pairs, fragments, min_percent)))
         labels = connected_components(links).withColumnRenamed("node", "set_key")
     return labels
 
 
+def _meetings(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Sets and the shingles in which linked sets meet.
+
+    The head of the order is enough where it holds more shingles than a link may
+    miss in one of the two sets.  Sets with fewer there meet in all their shingles.
+    """
+    head = F.flatten(F.slice("fragments", 1, HEAD))
+    thin = sets.where(F.size(head) <= _spare(F.col("n_shingles"), min_percent))
+    # Inverted, so that shingles of the two kinds never meet.
+    whole = F.transform(F.flatten("fragments"), lambda shingle: F.bitwise_not(shingle))
+    return _rarest(sets.withColumn("shingles", head), min_percent).unionByName(
+        _rarest(thin.withColumn("shingles", whole), min_percent)
+    )
+
+
 def _rarest(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The rarest shingles of each set, of which linked sets share one.
+    """The rarest of the given shingles of each set, of which linked sets share one.
 
     Shingles that no other set has come first and can be shared with none, so
     they only shorten what is left to list.
     """
     own = ["set_key", "n_shingles", *_BITMAP]
-    shingles = sets.select(*own, F.explode(F.flatten("fragments")).alias("shingle"))
+    shingles = sets.select("set_key", F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     ranked = (
-        shingles.select("set_key", "shingle")
-        .join(shared, "shingle")
+        shingles.join(shared, "shingle")
         .groupBy("set_key")
         .agg(
             F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"),
             F.avg("holders").alias("typical"),
         )
     )
-    wanted = _spare(F.col("n_shingles"), min_percent) + 1 - (F.col("n_shingles") - F.size("order"))
+    wanted = _spare(F.col("n_shingles"), min_percent) + 1 - (F.col("size") - F.size("order"))
     return (
-        sets.select(*own)
+        sets.select(*own, F.size("shingles").alias("size"))
         .join(ranked, "set_key")
         .where(wanted > 0)
         .select(*own, "typical", F.explode(F.slice("order", F.lit(1), wanted.cast("int"))).alias("item"))
@@ -200,20 +217,21 @@ def _may_link(a: str, b: str, min_percent: int) -> Column:
     )
 
 
-def _with_lead(met: DataFrame, leads: str | int, min_percent: int) -> DataFrame:
-    """Pairs of sets with the lead of each shingle, if of another component.
+def _with_leads(met: DataFrame, leads: list[Column], min_percent: int) -> DataFrame:
+    """Pairs of sets with the leads of each shingle that are of another component.
 
-    The lead is the most typical set that has the shingle, or for a number one
-    drawn by it, so that a set meets other leads in other shingles and draws.
+    A lead is the set that is last in an order: how typical its shingles are, or one
+    drawn at random, so that a set meets other leads in other shingles and draws.
     """
-    order = F.col("typical") if leads == "typical" else F.xxhash64("set_key", F.lit(leads))
-    own = F.struct(order.alias("order"), "set_key", "component", "n_shingles", *_BITMAP)
+    own = [F.struct(lead.alias("order"), "set_key", "component", "n_shingles", *_BITMAP) for lead in leads]
     split = met.groupBy("shingle").agg(
-        F.max(own).alias("lead"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.array(*[F.max(lead) for lead in own]).alias("leads"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
     return (
         met.alias("a")
-        .join(split.where("low != high").select("shingle", "lead.*").alias("b"), "shingle")
+        .join(split.where("low != high").select("shingle", F.inline("leads")).alias("b"), "shingle")
         .where("a.component != b.component")
         .where(_may_link("a", "b", min_percent))
         .select(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))
