@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps.
+
+    It does so once the driver's JVM has collected the steps' plans as garbage.  A
+    driver with little to do puts that off while the executors' disks fill, so jobs
+    of many steps ask for it between them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def written_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below the checkpoint folder and read back.
 
