@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm import words
 from shelfprice.operators.components import connected_components
-from shelfprice.session import cut_lineage, ship_package
+from shelfprice.session import cut_lineage, release_shuffles, ship_package
 
 #: The global order is cut into this many fragments of equal width.
 FRAGMENTS = 8
@@ -68,12 +68,14 @@ def near_duplicate_groups(
     heads = rows.mapInArrow(_sets(shingle_words, HEAD), _SCHEMA)
     members = cut_lineage(heads.select("doc", "n_shingles", "set_key"))
     holders = _with_shared_shingles(heads, members, min_percent)
+    release_shuffles(docs.sparkSession)
     texts = rows.join(holders.select("doc").distinct(), "doc", "left_semi")
     sets = cut_lineage(
         texts.mapInArrow(_sets(shingle_words, FRAGMENTS), _SCHEMA)
         .join(holders.select("set_key"), "set_key", "left_semi")
         .dropDuplicates(["set_key"])
     )
+    release_shuffles(docs.sparkSession)
     labels = _components(sets, min_percent)
     labelled = members.join(labels, "set_key", "left").select(
         "doc",
@@ -152,6 +154,7 @@ def _with_shared_shingles(heads: DataFrame, members: DataFrame, min_percent: int
 def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     """``set_key, component`` of all sets that are linked with another."""
     meetings = cut_lineage(_meetings(sets, min_percent))
+    release_shuffles(sets.sparkSession)
     fragments = sets.select("set_key", "n_shingles", F.posexplode("fragments").alias("fragment", "shingles"))
     links, labels = sets.sparkSession.createDataFrame([], "src long, dst long"), None
     drawn = [F.xxhash64("set_key", F.lit(draw)) for draw in range(6)]
@@ -162,6 +165,7 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
         pairs = _with_leads(met, leads, min_percent) if leads else _across_components(met, min_percent)
         links = cut_lineage(links.unionByName(_linked(pairs, fragments, min_percent)))
         labels = connected_components(links).withColumnRenamed("node", "set_key")
+        release_shuffles(sets.sparkSession)
     return labels
 
 
