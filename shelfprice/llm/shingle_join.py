@@ -244,20 +244,15 @@ def _with_leads(met: DataFrame, leads: list[Column], min_percent: int) -> DataFr
 
 
 def _across_components(met: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs of different components that meet in a shingle."""
-    present = met.select("shingle", "component").distinct()
-    crossing = (
-        present.alias("a")
-        .join(present.alias("b"), "shingle")
-        .where("a.component < b.component")
-        .select("shingle", F.col("a.component").alias("low"), F.col("b.component").alias("high"))
-    )
-    low = met.withColumnRenamed("component", "low").alias("a")
-    high = met.withColumnRenamed("component", "high").alias("b")
+    """All pairs of different components that meet in a shingle and may be linked."""
     return (
-        crossing.join(low, ["shingle", "low"])
-        .join(high, ["shingle", "high"])
-        .where(_may_link("a", "b", min_percent))
+        met.alias("a")
+        .join(
+            met.alias("b"),
+            (F.col("a.shingle") == F.col("b.shingle"))
+            & (F.col("a.component") < F.col("b.component"))
+            & _may_link("a", "b", min_percent),
+        )
         .select(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))
         .distinct()
     )
