@@ -37,13 +37,12 @@ PIECE_UNITS = ("unit", "un", "par", "pieces", "dozen", "meia dúzia", "rolos", "
 MASS_FACTORS = {"kg": 1000.0, "g": 1.0}
 VOLUME_FACTORS = {"l": 1000.0, "ml": 1.0}
 
-_S = r"\s*"
 DEFAULT_RULES = {
-    "piece": rf"(?U)(\d+){_S}({'|'.join(PIECE_WORDS)})",
-    "length": rf"(?U)(\d+){_S}(mt|m)",
-    "volume_pack": rf"(?U)(\d+){_S}x{_S}(\d+){_S}(cl|ml)",
-    "weight_pack": rf"(?U)(\d+){_S}x{_S}(\d+(?:\.\d+)?){_S}(kg|g|l|ml)",
-    "single": rf"(?U)(\d+(?:\.\d+)?){_S}(kg|g|l|ml)",
+    "piece": rf"(?U)(\d+)\s*({'|'.join(PIECE_WORDS)})",
+    "length": rf"(?U)(\d+)\s*(mt|m)",
+    "volume_pack": rf"(?U)(\d+)\s*x\s*(\d+)\s*(cl|ml)",
+    "weight_pack": rf"(?U)(\d+)\s*x\s*(\d+(?:\.\d+)?)\s*(kg|g|l|ml)",
+    "single": rf"(?U)(\d+(?:\.\d+)?)\s*(kg|g|l|ml)",
 }
 
 # Corrected reading: case-insensitive, word-bounded, decimal comma, × sign, cl.
@@ -51,11 +50,12 @@ _NUM_START = r"(?<![\p{L}\p{Nd}])"
 _UNIT_END = r"(?!\p{L})"
 _DEC = r"(\d+(?:[.,]\d+)?)"
 CORRECTED_RULES = {
-    "half_dozen": rf"(?iU){_NUM_START}(?:(\d+){_S})?(meia{_S}dúzia){_UNIT_END}",
-    "piece": rf"(?iU){_NUM_START}(\d+){_S}(un|pieces|dozen|unit|par|rolos|doses){_UNIT_END}",
-    "length": rf"(?iU){_NUM_START}(\d+){_S}(mt|m){_UNIT_END}",
-    "pack": rf"(?iU){_NUM_START}(\d+){_S}[x×]{_S}{_DEC}{_S}(kg|g|l|ml|cl){_UNIT_END}",
-    "single": rf"(?iU){_NUM_START}{_DEC}{_S}(kg|g|l|ml|cl){_UNIT_END}",
+    "half_dozen": rf"(?iU){_NUM_START}(?:(\d+)\s*)?(meia\s*dúzia){_UNIT_END}",
+    "piece": rf"(?iU){_NUM_START}(\d+)\s*(un|pieces|dozen|unit|par|rolos|doses){_UNIT_END}",
+    "length": rf"(?iU){_NUM_START}(\d+)\s*(mt|m){_UNIT_END}",
+    "volume_pack": rf"(?iU){_NUM_START}(\d+)\s*[x×]\s*{_DEC}\s*(cl|ml){_UNIT_END}",
+    "weight_pack": rf"(?iU){_NUM_START}(\d+)\s*[x×]\s*{_DEC}\s*(kg|g|l){_UNIT_END}",
+    "single": rf"(?iU){_NUM_START}{_DEC}\s*(kg|g|l|ml|cl){_UNIT_END}",
 }
 
 
@@ -164,8 +164,11 @@ def corrected_pack_amount(name: Column) -> Column:
     pieces = F.when(piece_word == "dozen", piece_n * 12).otherwise(piece_n)
     lower = F.lower(name)
     has_length = lower.contains("m") & ~lower.contains("ml") & name.rlike(r["length"])
-    pack_n = _count(_grab(name, r["pack"], 1)).cast("double")
-    pack_single = _amount(_decimal(_grab(name, r["pack"], 2)), _grab(name, r["pack"], 3))
+
+    def whole_pack(rule: str) -> Column:
+        item = _amount(_decimal(_grab(name, rule, 2)), _grab(name, rule, 3))
+        return _standard(item["amount"] * _count(_grab(name, rule, 1)).cast("double"), item["amount_unit"], null)
+
     single = _amount(_decimal(_grab(name, r["single"], 1)), _grab(name, r["single"], 2))
     # The piece rule takes the leftmost piece word of either kind.
     half_start = F.regexp_instr(name, F.lit(r["half_dozen"]))
@@ -175,12 +178,8 @@ def corrected_pack_amount(name: Column) -> Column:
         F.when(half_first, _standard(null, null, half_n * 6))
         .when(piece_start > 0, _standard(null, null, pieces))
         .when(has_length, _standard(null, null, null))
-        .when(
-            name.rlike(r["pack"]),
-            _standard(
-                pack_single["amount"] * pack_n, pack_single["amount_unit"], null
-            ),
-        )
+        .when(name.rlike(r["volume_pack"]), whole_pack(r["volume_pack"]))
+        .when(name.rlike(r["weight_pack"]), whole_pack(r["weight_pack"]))
         .when(name.rlike(r["single"]), single)
         .otherwise(_standard(null, null, null))
     )

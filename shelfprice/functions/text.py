@@ -35,13 +35,19 @@ def name_tokens(key: Column) -> Column:
 
 # A Python string literal in either quote style, and one label record
 # ``{'alt': ..., 'title': ...}`` of a Python-style label list.
-_PY_STR = r"""(?:'((?:[^'\\]|\\.)*)'|"((?:[^"\\]|\\.)*)")"""
+# Possessive repeats keep the search from piling up on long labels.
+_PY_STR = r"""(?:'([^'\\]*+(?:\\.[^'\\]*+)*+)'|"([^"\\]*+(?:\\.[^"\\]*+)*+)")"""
 LABEL_RECORD = rf"\{{'alt': {_PY_STR}, 'title': {_PY_STR}\}}"
-LABEL_LIST = rf"^\[({LABEL_RECORD}(, {LABEL_RECORD})*)?\]$"
+LABEL_LIST = rf"^\[({LABEL_RECORD}(?:, {LABEL_RECORD})*+)?\]$"
 
 
 def _unescape(col: Column) -> Column:
-    return F.regexp_replace(col, r"\\(.)", "$1")
+    """The text that the body of a Python string literal stands for, read as JSON."""
+    body = F.regexp_replace(col, r"\\\\", r"\\u005c")
+    body = F.regexp_replace(body, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    body = F.regexp_replace(F.regexp_replace(body, r"\\(['\"])", "$1"), '"', r'\\"')
+    text = F.get(F.from_json(F.concat(F.lit('["'), body, F.lit('"]')), "array<string>"), F.lit(0))
+    return F.when(col.contains("\\"), F.coalesce(text, col)).otherwise(col)
 
 
 def parse_label_list(text: Column) -> Column:

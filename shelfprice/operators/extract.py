@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ..session import ship_package, spread_small_input
+from ..session import ship_package, spread_rows
 from .page_parsers import MissingItem, parse_alfa_page, parse_beta_page, parse_gama_page, parse_product_page
 
 S = T.StringType()
@@ -165,9 +165,7 @@ def extract_pages(df: DataFrame, layout: str, html_column: str = "html") -> Data
     """Parse every row's ``html`` with the given layout (alfa, beta, gama or
     product) and append the extracted fields; all other columns pass through."""
     ship_package(df.sparkSession)
-    # Parsing is the heavy part: a small single-file input is spread over all
-    # task slots; large inputs keep their scan partitioning (no html shuffle).
-    df = spread_small_input(df)
+    df = spread_rows(df)
     kept = [f for f in df.schema.fields if f.name != html_column]
     schema = T.StructType(kept + LAYOUT_FIELDS[layout])
     return df.mapInArrow(_mapper(layout, html_column), schema)

@@ -87,7 +87,7 @@ def predict_naive_bayes(
 
 
 # ------------------------------------------------------------ brand labeler
-def train_brand_dictionary(docs: DataFrame, brand: str, max_words: int = 4) -> DataFrame:
+def train_brand_dictionary(docs: DataFrame, brand: str) -> DataFrame:
     """Known brands learned from labelled documents: the lower-cased word
     sequence of each brand (``key``), its word count and its document count."""
     known = docs.where(F.col(brand).isNotNull() & (F.trim(F.col(brand)) != "")).groupBy(brand).agg(
@@ -99,7 +99,7 @@ def train_brand_dictionary(docs: DataFrame, brand: str, max_words: int = 4) -> D
         F.size(words).alias("words"),
         "support",
         F.col(brand).alias("label"),
-    ).where((F.col("words") >= 1) & (F.col("words") <= max_words))
+    ).where(F.col("words") >= 1)
 
 
 def brand_span(name: Column) -> Column:
@@ -118,12 +118,14 @@ def brand_span(name: Column) -> Column:
     return F.when(has_cap & (F.size(head) > 1), span)
 
 
-def predict_brands(items: DataFrame, key: list[str], text: str, dictionary: DataFrame, max_words: int = 4) -> DataFrame:
+def predict_brands(items: DataFrame, key: list[str], text: str, dictionary: DataFrame) -> DataFrame:
     """Brand of each item: the known brand whose words appear in the name
     (most words first, then most support); otherwise the name's brand span."""
-    words = name_words(F.col(text))
-    grams = F.array_distinct(F.concat(*[word_ngrams(words, n) for n in range(1, max_words + 1)]))
-    exploded = items.select(*key, F.explode(grams).alias("key"))
+    starts = items.select(*key, F.posexplode(name_words(F.col(text))).alias("_i", "_word"), name_words(F.col(text)).alias("_words"))
+    length = F.explode(F.sequence(F.lit(1), F.size("_words") - F.col("_i"))).alias("_n")
+    exploded = starts.select(*key, "_words", "_i", length).select(
+        *key, F.array_join(F.slice("_words", F.col("_i") + 1, F.col("_n")), " ").alias("key")
+    )
     matched = exploded.join(dictionary, "key").groupBy(*key).agg(
         F.max(F.struct("words", "support", "label")).alias("_b")
     )

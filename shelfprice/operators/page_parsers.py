@@ -49,16 +49,18 @@ def _attr(node: Node | None, name: str, what: str) -> str:
 
 def _json_text(value):
     """A JSON value as text: strings stay, null stays null, others re-encoded."""
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False)
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    # JSON can hold half a surrogate pair, which is no text; it is replaced.
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _json_double(value):
     if value is None or isinstance(value, bool):
         return None
     if isinstance(value, (int, float)):
-        return float(value)
+        return float(value) if abs(value) < 1e308 else None
     if isinstance(value, str) and _NUMBER.fullmatch(value.strip()):
         return float(value)
     return None
@@ -132,7 +134,7 @@ def parse_beta_page(html: str):
     last_page = None
     if pager:
         value = pager[-1].attrs.get("data-page")
-        if value is not None and _INTEGER.fullmatch(value.strip()):
+        if value is not None and _INTEGER.fullmatch(value.strip()) and len(value.strip()) < 10:
             last_page = int(value.strip())
     try:
         cards = [_beta_card(card) for card in root.find_all("div", "product-cards")]

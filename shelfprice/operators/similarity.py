@@ -1,4 +1,4 @@
-"""Exact set-similarity join and connected components, as DataFrame jobs.
+"""Exact set-similarity join and groups of similar rows, as DataFrame jobs.
 
 :func:`jaccard_pairs` finds every pair of rows whose token sets have Jaccard
 similarity at least ``t`` without comparing all pairs: tokens are ordered by
@@ -6,10 +6,6 @@ global frequency (rarest first), and two sets with J >= t always share a token
 among the first ``|A| - ceil(t·|A|) + 1`` tokens of each (prefix filtering).
 Candidates come from an equi-join on (prefix token, block key) and are then
 verified exactly, with the size filter ``t·|A| <= |B| <= |A|/t``.
-
-:func:`connected_components` labels every node with the smallest node id of
-its component by repeated min-label propagation over the edges; each round
-is checkpointed so lineage stays short.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .components import connected_components
 
 
 def jaccard_pairs(nodes: DataFrame, id_col: str, tokens_col: str, block_cols: list[str], threshold: float) -> DataFrame:
@@ -42,12 +39,15 @@ def jaccard_pairs(nodes: DataFrame, id_col: str, tokens_col: str, block_cols: li
     prefixes = ranked.where(F.col("_rank") <= prefix_len).select(
         id_col, *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")).alias(f"_b{i}") for i, c in enumerate(block_cols)],
         *[F.col(c).isNull().alias(f"_n{i}") for i, c in enumerate(block_cols)],
-        "_tok",
+        "_tok", F.size("_tokens").alias("_size"),
     )
     keys = ["_tok"] + [f"_b{i}" for i in range(len(block_cols))] + [f"_n{i}" for i in range(len(block_cols))]
-    left = prefixes.withColumnRenamed(id_col, "a")
-    right = prefixes.withColumnRenamed(id_col, "b")
-    candidates = left.join(right, keys).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    left = prefixes.withColumnRenamed(id_col, "a").withColumnRenamed("_size", "_na")
+    right = prefixes.withColumnRenamed(id_col, "b").withColumnRenamed("_size", "_nb")
+    near = (F.col("_na") * t.numerator <= F.col("_nb") * t.denominator) & (
+        F.col("_nb") * t.numerator <= F.col("_na") * t.denominator
+    )
+    candidates = left.join(right, keys).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
     la = sets.select(F.col(id_col).alias("a"), F.col("_tokens").alias("_ta"))
     lb = sets.select(F.col(id_col).alias("b"), F.col("_tokens").alias("_tb"))
     scored = candidates.join(la, "a").join(lb, "b")
@@ -56,30 +56,6 @@ def jaccard_pairs(nodes: DataFrame, id_col: str, tokens_col: str, block_cols: li
     return scored.where(inter * t.denominator >= union * t.numerator).select("a", "b")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)`` for every node in ``nodes`` (column ``node``), where
-    ``label`` is the smallest node of its component over undirected ``edges``
-    (columns ``a``, ``b``)."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both)
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        merged = labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        merged = cut_lineage(merged)
-        changed = merged.where("_changed").limit(1).count()
-        labels = merged.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def similar_groups(
     nodes: DataFrame, id_col: str, tokens_col: str, block_cols: list[str], threshold: float
 ) -> DataFrame:
@@ -109,7 +85,6 @@ def similar_groups(
     distinct_sets = reps.select("rep", "_set", *[F.col(f"_b.{c}").alias(c) for c in block_cols])
     pairs = jaccard_pairs(distinct_sets, "rep", "_set", block_cols, threshold)
     edges = cut_lineage(stars.unionByName(pairs))
-    linked = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    labels = connected_components(edges, linked)
+    labels = connected_components(edges, "a", "b").withColumnRenamed("component", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("node", "label", "group_size")

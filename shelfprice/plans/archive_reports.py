@@ -282,7 +282,7 @@ def archive_listing_sizes(spark: SparkSession, root: str) -> DataFrame:
         F.lag("snapshot_date").over(w).alias("prev_date"),
         F.lag("rows").over(w).alias("prev_rows"),
     )
-    ratio = F.col("rows") / F.col("prev_rows")
+    ratio = F.try_divide("rows", "prev_rows")
     return out.withColumn("ratio", ratio).withColumn("shrunk", F.col("ratio") < 0.5)
 
 
@@ -312,7 +312,7 @@ def own_brand_share(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
         F.count_distinct(F.when(F.col("brand") == "Alfa", F.col("product_id"))).alias("own_brand"),
     )
-    return agg.withColumn("share", F.col("own_brand") / F.col("products"))
+    return agg.withColumn("share", F.try_divide("own_brand", "products"))
 
 
 # --------------------------------------------------------------- assortment
@@ -377,7 +377,7 @@ def cross_retailer_price_gap(spark: SparkSession, root: str) -> DataFrame:
             best["source"].alias("cheapest"),
         )
         .where(F.col("sources") >= 2)
-        .withColumn("gap", F.col("max_price") / F.col("min_price") - 1)
+        .withColumn("gap", F.try_divide("max_price", "min_price") - 1)
     )
 
 
@@ -407,7 +407,7 @@ def category_price_index(spark: SparkSession, root: str) -> DataFrame:
         cur.join(prev, item_keys + ["prev_date"])
         .groupBy(*group, "snapshot_date")
         .agg(
-            F.avg(F.log(F.col("price") / F.col("prev_price"))).alias("log_link"),
+            F.avg(F.log(F.try_divide("price", "prev_price"))).alias("log_link"),
             F.count(F.lit(1)).alias("pairs"),
         )
     )

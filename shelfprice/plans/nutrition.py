@@ -137,7 +137,7 @@ def nutrient_values(spark: SparkSession, root: str) -> DataFrame:
     key = F.lower(F.regexp_replace(strip_text(F.col("n.nutrient")), r"(?U)\s+", " "))
     t = strip_text(F.col("n.quantity"))
     bound = t.startswith("<")
-    rest = strip_text(F.when(bound, F.substring(t, 2, 1 << 20)).otherwise(t))
+    rest = strip_text(F.when(bound, F.substr(t, F.lit(2))).otherwise(t))
     value = F.when(rest.rlike(_DECIMAL), F.replace(rest, F.lit(","), F.lit(".")).try_cast("double"))
     out = rows.select(
         "product_id", "pos", key.alias("nutrient_key"), value.alias("value"),

@@ -174,7 +174,7 @@ def price_changes_from(priced: DataFrame) -> DataFrame:
     )
     return prev.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price"))).select(
         *KEY, "prev_date", "prev_price", "snapshot_date", "price",
-        (F.col("price") / F.col("prev_price") - 1).alias("change"),
+        (F.try_divide("price", "prev_price") - 1).alias("change"),
     )
 
 
@@ -205,7 +205,7 @@ def promotion_flags_from(priced: DataFrame, days: int = 28, min_obs: int = 3, ra
         F.count("price").over(w).alias("_n"),
     )
     return ref.where((F.col("_n") >= min_obs) & (F.col("price") <= ratio * F.col("reference"))).select(
-        *KEY, "snapshot_date", "price", "reference", (1 - F.col("price") / F.col("reference")).alias("discount")
+        *KEY, "snapshot_date", "price", "reference", (1 - F.try_divide("price", "reference")).alias("discount")
     )
 
 
@@ -232,7 +232,7 @@ def price_volatility(spark: SparkSession, root: str) -> DataFrame:
         F.avg("price").alias("mean"),
         F.stddev_samp("price").alias("stddev"),
     )
-    return agg.withColumn("cv", F.col("stddev") / F.col("mean"))
+    return agg.withColumn("cv", F.try_divide("stddev", "mean"))
 
 
 def product_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +254,7 @@ def store_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
         F.min("price").alias("min"),
         F.max("price").alias("max"),
     )
-    return agg.where(F.col("stores") >= 2).withColumn("spread", F.col("max") / F.col("min") - 1)
+    return agg.where(F.col("stores") >= 2).withColumn("spread", F.try_divide("max", "min") - 1)
 
 
 def approx_distinct_products_per_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

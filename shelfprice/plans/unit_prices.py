@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.packs import corrected_pack_amount, parse_pack_size, standardize_pack_size, unit_price
 from ..operators.tiers import three_tiers
-from ..session import spread_small_input
+from ..session import spread_rows
 from ..sources.tables import RETAILERS, snapshot
 from .archive_reports import gama_labelled_rows, union_retailer_archive_prices
 
@@ -46,7 +46,7 @@ def _with_amounts(df: DataFrame, corrected: bool = False) -> DataFrame:
     std = corrected_pack_amount(name) if corrected else standardize_pack_size(parse_pack_size(name))
     # inline(array(...)) evaluates the rule chain once per row; selecting the
     # struct's fields directly would let the optimiser copy it per field.
-    return spread_small_input(df).select("*", F.inline(F.array(std)))
+    return spread_rows(df).select("*", F.inline(F.array(std)))
 
 
 def unit_price_report(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ def label_price_premium(spark: SparkSession, root: str) -> DataFrame:
         "label",
         "with_label",
         "without_label",
-        (F.col("with_label") / F.col("without_label") - 1).alias("premium"),
+        (F.try_divide("with_label", "without_label") - 1).alias("premium"),
     )
 
 
@@ -274,5 +274,5 @@ def pack_size_changes(spark: SparkSession, root: str) -> DataFrame:
         "prev_price",
         "price",
         (F.col("price") == F.col("prev_price")).alias("price_kept"),
-        (F.col("price_per_unit") / F.col("prev_price_per_unit") - 1).alias("unit_price_change"),
+        (F.try_divide("price_per_unit", "prev_price_per_unit") - 1).alias("unit_price_change"),
     )

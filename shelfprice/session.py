@@ -97,15 +97,14 @@ def ship_package(spark: SparkSession) -> None:
     sc._shelfprice_shipped = True
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads ``df`` over all task slots when its scan yields fewer
-    partitions than slots (small single-file inputs), ahead of CPU-heavy
-    per-row work.  Large inputs have splits to spare and are returned as they
-    are, so their rows are never shuffled for this."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deals ``df`` over ``spark.shelfprice.rowPartitions`` partitions, if that is set.
+
+    Set it only when tables are small files that cannot be split, to use more than
+    one core for heavy work per row.  By default rows stay where they were read.
+    """
+    partitions = df.sparkSession.conf.get("spark.shelfprice.rowPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -60,7 +60,7 @@ def _category(retailer: str) -> Column:
     if retailer == "alfa":
         return F.col("cgid")
     if retailer == "beta":
-        return F.when(stem.startswith("beta-") & (F.length(stem) > 5), F.substring(stem, 6, 1 << 20))
+        return F.when(stem.startswith("beta-") & (F.length(stem) > 5), F.substr(stem, F.lit(6)))
     return F.nullif(F.regexp_extract(stem, r"^(.+)_[0-9]{8}$", 1), F.lit(""))
 
 

@@ -89,7 +89,9 @@ def read_snapshot_csv(spark: SparkSession, archive_root: str, retailer: str) ->
         .option("recursiveFileLookup", True)
         .csv(f"{base}/raw/{retailer}")
     )
-    path = F.regexp_extract(F.col("_metadata.file_path"), r"(raw/[^/]+/[^/]+/[^/]+/[^/]+\.csv)$", 1)
+    # Spark gives the path as a URI; a plus sign stands for itself there.
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.regexp_extract(F.url_decode(uri), r"(raw/[^/]+/[^/]+/[^/]+/[^/]+\.csv)$", 1)
     typed = [F.col(f"`{header}`").try_cast(dtype).alias(name) for header, name, dtype in layout]
     return raw.select(*typed, path.alias("file_path"))
 

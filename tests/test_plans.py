@@ -27,8 +27,7 @@ def test_price_and_pack_jobs_stay_native(spark, sf001):
 
 def test_unit_price_job_has_no_keyed_shuffle(spark, sf001):
     plan = _plan(unit_prices.unit_prices_all_retailers(spark, sf001))
-    exchanges = re.findall(r"Exchange (\w+)", plan)
-    assert all(kind == "RoundRobinPartitioning" for kind in exchanges), exchanges
+    assert not re.findall(r"Exchange (\w+)", plan)
 
 
 def test_ingestion_parses_once_and_pushes_the_retailer_filter(spark, sf001):

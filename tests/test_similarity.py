@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from shelfprice.operators.similarity import connected_components, jaccard_pairs, similar_groups
+from shelfprice.operators.components import connected_components
+from shelfprice.operators.similarity import jaccard_pairs, similar_groups
 from shelfprice.operators.tiers import optimal_three_cuts, three_tiers
 
 WORDS = ["arroz", "agulha", "extra", "bio", "gama", "beta", "500", "g", "1kg", "premium", "light", "o'lima"]
@@ -49,11 +50,17 @@ def test_components_match_brute_force(spark):
     for a, b in edges:
         ra, rb = find(a), find(b)
         parent[max(ra, rb)] = min(ra, rb)
-    want = {v: min(u for u in nodes if find(u) == find(v)) for v in nodes}
+    linked = {v for edge in edges for v in edge}
+    want = {v: min(u for u in nodes if find(u) == find(v)) for v in linked}
     e = spark.createDataFrame(edges, "a string, b string")
-    n = spark.createDataFrame([(v,) for v in nodes], "node string")
-    got = {r.node: r.label for r in connected_components(e, n).collect()}
-    assert got == want
+    assert {r.node: r.component for r in connected_components(e, "a", "b").collect()} == want
+
+
+def test_components_of_a_long_chain(spark):
+    order = random.Random(1).sample(range(300), 300)
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = connected_components(chain).collect()
+    assert len(found) == 300 and {r.component for r in found} == {0}
 
 
 def _brute_cuts(values, weights):
