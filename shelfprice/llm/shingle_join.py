@@ -12,7 +12,9 @@ Which pairs are counted is decided exactly, by what a link implies:
 * two linked documents share one of the rarest shingles of each (as many as a
   link may miss, and one), so only documents that meet there can be linked.  This
   too needs the lowest part of the order only, but for some short texts;
-* the parity bitmaps of two sets bound their difference from below.
+* in the first shingle that two sets share, all those ahead of it in the order are
+  known to be unshared.  With the parity bitmaps of the rest of the order, this
+  bounds the difference from below.
 
 Copies with equal sets are one node.  Thousands of near copies are not compared
 with each other: where documents meet in a shingle, all are first compared with
@@ -38,7 +40,8 @@ from shelfprice.session import cut_lineage, release_shuffles, ship_package
 FRAGMENTS = 8
 #: Fragments looked at to find documents with too many unshared shingles.
 HEAD = 2
-_BITMAP = [f"bits{i}" for i in range(4)]
+#: Columns of the parity bitmap, 64 bits each.
+_BITMAP = [f"bits{i}" for i in range(8)]
 _SCHEMA = "doc long, n_shingles long, set_key long, fragments array<array<long>>, " + ", ".join(
     f"{c} long" for c in _BITMAP
 )
@@ -106,6 +109,7 @@ def _batch(ids: pa.Array, found: words.Words, keys: np.ndarray, size: int, cuts:
     starts, counts = words.run_starts(found.first, size)
     shingles = np.split(runs.keys(starts, size), np.cumsum(counts)[:-1])
     parts, ends, totals, set_keys, bitmaps = [], [], [], [], []
+    width = 64 * len(_BITMAP)
     for i, own in enumerate(shingles):
         first, length = found.first[i], found.first[i + 1] - found.first[i]
         if 0 < length < size:
@@ -113,10 +117,11 @@ def _batch(ids: pa.Array, found: words.Words, keys: np.ndarray, size: int, cuts:
         own = np.unique(own)
         totals.append(len(own))
         set_keys.append(words.mixed(np.array([words.mixed(own).sum(dtype=np.uint64) + np.uint64(len(own))]))[0])
-        bitmaps.append(np.packbits(np.bincount(own.astype(np.uint8), minlength=256) & 1).view(np.int64))
         stops = np.searchsorted(own, cuts[:-1], "left").tolist() + [
             len(own) if len(cuts) == FRAGMENTS else int(np.searchsorted(own, cuts[-1], "left"))
         ]
+        rest = own[stops[HEAD - 1] :] % np.uint64(width)
+        bitmaps.append(np.packbits(np.bincount(rest.astype(np.int64), minlength=width) & 1).view(np.int64))
         parts.append(own[: stops[-1]])
         ends.append(np.diff(stops, prepend=0))
     widths = np.concatenate(ends)
@@ -180,7 +185,8 @@ def _meetings(sets: DataFrame, min_percent: int) -> DataFrame:
     # Inverted, so that shingles of the two kinds never meet.
     whole = F.transform(F.flatten("fragments"), lambda shingle: F.bitwise_not(shingle))
     return _rarest(sets.withColumn("shingles", head), min_percent).unionByName(
-        _rarest(thin.withColumn("shingles", whole), min_percent)
+        # The bitmaps cover part of the whole order, so none of it may count twice.
+        _rarest(thin.withColumn("shingles", whole), min_percent).withColumn("ahead", F.lit(0))
     )
 
 
@@ -188,7 +194,8 @@ def _rarest(sets: DataFrame, min_percent: int) -> DataFrame:
     """The rarest of the given shingles of each set, of which linked sets share one.
 
     Shingles that no other set has come first and can be shared with none, so
-    they only shorten what is left to list.
+    they only shorten what is left to list.  ``ahead`` counts the shingles of the set
+    that come before the listed one.
     """
     own = ["set_key", "n_shingles", *_BITMAP]
     shingles = sets.select("set_key", F.explode("shingles").alias("shingle"))
@@ -201,20 +208,30 @@ def _rarest(sets: DataFrame, min_percent: int) -> DataFrame:
             F.avg("holders").alias("typical"),
         )
     )
-    wanted = _spare(F.col("n_shingles"), min_percent) + 1 - (F.col("size") - F.size("order"))
+    unshared = F.col("size") - F.size("order")
+    wanted = _spare(F.col("n_shingles"), min_percent) + 1 - unshared
     return (
         sets.select(*own, F.size("shingles").alias("size"))
         .join(ranked, "set_key")
         .where(wanted > 0)
-        .select(*own, "typical", F.explode(F.slice("order", F.lit(1), wanted.cast("int"))).alias("item"))
-        .select(*own, "typical", F.col("item.shingle").alias("shingle"))
+        .select(
+            *own,
+            "typical",
+            unshared.alias("unshared"),
+            F.posexplode(F.slice("order", F.lit(1), wanted.cast("int"))).alias("place", "item"),
+        )
+        .select(*own, "typical", F.col("item.shingle").alias("shingle"), (F.col("unshared") + F.col("place")).alias("ahead"))
     )
 
 
 def _may_link(a: str, b: str, min_percent: int) -> Column:
-    """False only for pairs whose sizes or bitmaps rule a link out."""
+    """False where sizes, bitmaps or the shingles ahead rule a link out.
+
+    Linked sets pass in the first shingle they share, though perhaps not in later ones.
+    """
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in _BITMAP), F.lit(0))
+    ahead = F.col(f"{a}.ahead") + F.col(f"{b}.ahead")
+    apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in _BITMAP), ahead)
     # |A ^ B| <= (n + m) * (100 - p) / (100 + p) for every linked pair.
     return (100 * F.least(n, m) >= min_percent * F.greatest(n, m)) & (
         apart * (100 + min_percent) <= (n + m) * (100 - min_percent)
@@ -227,7 +244,7 @@ def _with_leads(met: DataFrame, leads: list[Column], min_percent: int) -> DataFr
     A lead is the set that is last in an order: how typical its shingles are, or one
     drawn at random, so that a set meets other leads in other shingles and draws.
     """
-    own = [F.struct(lead.alias("order"), "set_key", "component", "n_shingles", *_BITMAP) for lead in leads]
+    own = [F.struct(lead.alias("order"), "set_key", "component", "n_shingles", "ahead", *_BITMAP) for lead in leads]
     split = met.groupBy("shingle").agg(
         F.array(*[F.max(lead) for lead in own]).alias("leads"),
         F.min("component").alias("low"),
