@@ -20,7 +20,7 @@ from ..sources.archive import (
     well_formed_archive,
     with_source,
 )
-from ..session import cut_lineage, ship_package
+from ..session import ship_package
 from ..sources.tables import snapshot
 
 ARCHIVE_LISTING = ["retailer", "store_id", "category"]
@@ -177,7 +177,7 @@ def write_price_summary(spark: SparkSession, root: str, out_file_dir: str, folde
     """Writes the merged table of one date as one headed CSV without row index."""
     (
         price_summary_report(spark, root, folder_date)
-        .coalesce(1)
+        .repartition(1)  # one file, while the rows are still read by many tasks
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
@@ -385,26 +385,24 @@ def category_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Chained price index per source and category, 100 on its first date; each
     link is the geometric mean of price ratios of products priced on both of two
     consecutive dates in the same store."""
-    items = (
-        union_retailer_archive_prices(spark, root)
-        .where((F.col("price") > 0) & F.col("product_id").isNotNull())
-        .groupBy("source", "category", "store_id", "product_id", "snapshot_date")
-        .agg(F.min("price").alias("price"))
-    )
-    # The item prices feed three branches (dates, current and previous side);
-    # materialise them once instead of re-reading the archive for each.
-    items = cut_lineage(items)
+    rows = union_retailer_archive_prices(spark, root).where((F.col("price") > 0) & F.col("product_id").isNotNull())
     group = ["source", "category"]
-    dates = items.select(*group, "snapshot_date").distinct()
+    dates = rows.select(*group, "snapshot_date").distinct()
     w = Window.partitionBy(*group).orderBy("snapshot_date")
     dates = dates.withColumn("prev_date", F.lag("snapshot_date").over(w))
     item_keys = group + ["store_id", "product_id"]
-    cur = items.join(dates.where(F.col("prev_date").isNotNull()), group + ["snapshot_date"])
-    prev = items.select(
-        *item_keys, F.col("snapshot_date").alias("prev_date"), F.col("price").alias("prev_price")
+    item = Window.partitionBy(*item_keys).orderBy("snapshot_date")
+    # A product's own previous date is the category's only if it was priced then.
+    pairs = (
+        # Dealt by product, so that the daily prices and the window share one shuffle.
+        rows.repartition(*item_keys)
+        .groupBy(*item_keys, "snapshot_date")
+        .agg(F.min("price").alias("price"))
+        .withColumn("prev_date", F.lag("snapshot_date").over(item))
+        .withColumn("prev_price", F.lag("price").over(item))
     )
     links = (
-        cur.join(prev, item_keys + ["prev_date"])
+        pairs.join(dates, group + ["snapshot_date", "prev_date"])
         .groupBy(*group, "snapshot_date")
         .agg(
             F.avg(F.log(F.try_divide("price", "prev_price"))).alias("log_link"),

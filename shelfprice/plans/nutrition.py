@@ -151,8 +151,8 @@ def nutrient_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _record_fields(usable: DataFrame) -> DataFrame:
-    """One row per (fetch, field) of a usable fetch: the three serving
-    fields, ``nutrient:<name>`` (first row of a name) and
+    """Usable fetches with ``fields``, their (field, value) pairs: the three
+    serving fields, ``nutrient:<name>`` (first row of a name) and
     ``description:<heading>`` (last duplicate heading wins)."""
     serving = F.array(
         *[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in ("reference_intake", "serving_size", "serving_unit")]
@@ -171,28 +171,36 @@ def _record_fields(usable: DataFrame) -> DataFrame:
         last_heading_wins(F.col("sections")),
         lambda s: F.struct(F.concat(F.lit("description:"), s["heading"]).alias("field"), s["value"].alias("value")),
     )
-    fields = F.concat(serving, nutrients, sections)
-    return usable.select("product_id", "fetch_id", F.inline(fields))
+    return usable.select("product_id", "fetch_id", "fetched_at", F.concat(serving, nutrients, sections).alias("fields"))
 
 
 def nutrition_changes(spark: SparkSession, root: str) -> DataFrame:
     """Fields of a product's nutrition record that differ between consecutive
     usable fetches (ordered by fetched_at, then fetch_id): changed, added
-    (``prev_value`` null) or removed (``value`` null) fields."""
+    (``prev_value`` null) or removed (``value`` null) fields.
+
+    Each fetch is laid beside the one before it, so pages are parsed once and
+    everything happens within a product's partition."""
     usable = parsed_product_pages(spark, root).where(F.col("serving_ok") & F.col("description_ok"))
     w = Window.partitionBy("product_id").orderBy("fetched_at", "fetch_id")
-    pairs = usable.select("product_id", "fetch_id", F.lag("fetch_id").over(w).alias("prev_fetch_id")).where(
-        F.col("prev_fetch_id").isNotNull()
+    pairs = _record_fields(usable).select(
+        "product_id",
+        "fetch_id",
+        "fields",
+        F.lag("fetch_id").over(w).alias("prev_fetch_id"),
+        F.lag("fields").over(w).alias("prev_fields"),
+    )
+    no_value = F.lit(None).cast("string")
+    sides = F.concat(
+        F.transform("fields", lambda f: F.struct(f["field"].alias("field"), f["value"].alias("value"), no_value.alias("prev_value"))),
+        F.transform("prev_fields", lambda f: F.struct(f["field"].alias("field"), no_value.alias("value"), f["value"].alias("prev_value"))),
     )
-    fields = _record_fields(usable)
-    cur = pairs.join(fields, ["product_id", "fetch_id"]).select(
-        "product_id", "fetch_id", "prev_fetch_id", "field", "value"
+    both = (
+        pairs.where(F.col("prev_fetch_id").isNotNull())
+        .select("product_id", "fetch_id", "prev_fetch_id", F.inline(sides))
+        .groupBy("product_id", "fetch_id", "prev_fetch_id", "field")
+        .agg(F.max("value").alias("value"), F.max("prev_value").alias("prev_value"))
     )
-    prev = pairs.join(
-        fields.withColumnRenamed("fetch_id", "prev_fetch_id").withColumnRenamed("value", "prev_value"),
-        ["product_id", "prev_fetch_id"],
-    ).select("product_id", "fetch_id", "prev_fetch_id", "field", "prev_value")
-    both = cur.join(prev, ["product_id", "fetch_id", "prev_fetch_id", "field"], "full_outer")
     return both.where(~F.col("value").eqNullSafe(F.col("prev_value"))).select(
         "product_id", "prev_fetch_id", "fetch_id", "field", "prev_value", "value"
     )

@@ -258,9 +258,11 @@ def store_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_products_per_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products per retailer and day (HyperLogLog++)."""
-    obs = price_observations(spark, root)
-    return obs.groupBy("retailer", "snapshot_date").agg(
+    """Estimated distinct products per retailer and day (HyperLogLog++), with the
+    source rows fed straight into the sketches."""
+    seen = ["retailer", "snapshot_date", "product_id"]
+    rows = well_formed_archive(spark, root).select(seen).unionByName(landed_prices(spark, root).select(seen))
+    return rows.where(F.col("product_id").isNotNull() & (F.col("product_id") != "")).groupBy("retailer", "snapshot_date").agg(
         F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate")
     )
 

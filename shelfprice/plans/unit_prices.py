@@ -68,7 +68,7 @@ def write_unit_price_report(spark: SparkSession, root: str, out_dir: str) -> Non
     (keep it outside the archive folder so later reads never pick it up)."""
     (
         unit_price_report(spark, root)
-        .coalesce(1)
+        .repartition(1)  # one file, while pack sizes are still read by many tasks
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
