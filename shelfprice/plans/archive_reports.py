@@ -20,7 +20,7 @@ from ..sources.archive import (
     well_formed_archive,
     with_source,
 )
-from ..session import ship_package
+from ..session import output_path, ship_package
 from ..sources.tables import snapshot
 
 ARCHIVE_LISTING = ["retailer", "store_id", "category"]
@@ -115,6 +115,13 @@ def write_quarantine(spark: SparkSession, root: str, out_dir: str) -> None:
         classified.unpersist()
 
 
+def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Writes quarantined and clean rows as tables and returns the former."""
+    out = output_path(spark, "snapshot_quarantine")
+    write_quarantine(spark, root, out)
+    return spark.read.parquet(f"{out}/quarantine").select("retailer", "file_path", "product_id", "reason")
+
+
 # ------------------------------------------------------------- price summary
 def merged_prices(spark: SparkSession, root: str, corrected: bool = False) -> DataFrame:
     """Name, price, source and folder date of every well-formed archive row.
@@ -187,6 +194,12 @@ def write_price_summary(spark: SparkSession, root: str, out_file_dir: str, folde
     )
 
 
+def stored_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the latest date's price summary as one CSV and returns its rows."""
+    write_price_summary(spark, root, output_path(spark, "price_summary"))
+    return price_summary_report(spark, root)
+
+
 # ----------------------------------------------------------------- row counts
 def archive_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct products per retailer, date and category, and per

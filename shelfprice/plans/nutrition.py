@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.prices import strip_text
 from ..operators.extract import extract_pages
-from ..session import cut_lineage, path_exists
+from ..session import cut_lineage, output_path, path_exists
 from ..sources.tables import product_pages
 
 
@@ -126,6 +126,13 @@ def write_nutrition(spark: SparkSession, root: str, table_dir: str) -> None:
     cut_lineage(merged).write.mode("overwrite").parquet(table_dir)
 
 
+def stored_nutrition_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the current records into the nutrition table and returns it."""
+    table = output_path(spark, "nutrition_facts")
+    write_nutrition(spark, root, table)
+    return spark.read.parquet(table).drop("fetched_at")
+
+
 _DECIMAL = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.packs import corrected_pack_amount, parse_pack_size, standardize_pack_size, unit_price
 from ..operators.tiers import three_tiers
-from ..session import spread_rows
+from ..session import output_path, spread_rows
 from ..sources.tables import RETAILERS, snapshot
 from .archive_reports import gama_labelled_rows, union_retailer_archive_prices
 
@@ -78,6 +78,12 @@ def write_unit_price_report(spark: SparkSession, root: str, out_dir: str) -> Non
     )
 
 
+def stored_unit_price_report(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the unit-price report as one CSV and returns its rows."""
+    write_unit_price_report(spark, root, output_path(spark, "unit_price_report"))
+    return unit_price_report(spark, root)
+
+
 def _unit_prices(spark: SparkSession, root: str, corrected: bool) -> DataFrame:
     rows = _with_amounts(union_retailer_archive_prices(spark, root), corrected)
     return rows.withColumn("price_per_unit", unit_price(F.col("price"), F.col("amount")))

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OUTPUT_CONF = "spark.shelfprice.outputDir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +39,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/shelfprice/{name}/{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where the job ``name`` writes its table.
+
+    Below ``spark.shelfprice.outputDir`` the folder is the same on every run, so a
+    rerun merges with or replaces what is there and a restart finds its progress.
+    Without that setting every run gets a fresh folder under the checkpoint root.
+    """
+    root = spark.conf.get(OUTPUT_CONF, None)
+    return f"{root.rstrip('/')}/{name}" if root else scratch_path(spark, name)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
