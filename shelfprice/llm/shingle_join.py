@@ -13,8 +13,8 @@ Which pairs are counted is decided exactly, by what a link implies:
   link may miss, and one), so only documents that meet there can be linked.  This
   too needs the lowest part of the order only, but for some short texts;
 * in the first shingle that two sets share, all those ahead of it in the order are
-  known to be unshared.  With the parity bitmaps of the rest of the order, this
-  bounds the difference from below.
+  known to be unshared.  This and parity bitmaps, one of the lowest part of the order
+  and one of the rest, bound the difference from below.
 
 Copies with equal sets are one node.  Thousands of near copies are not compared
 with each other: where documents meet in a shingle, all are first compared with
@@ -26,6 +26,8 @@ are those of all links.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +42,10 @@ from shelfprice.session import cut_lineage, release_shuffles, ship_package
 FRAGMENTS = 8
 #: Fragments looked at to find documents with too many unshared shingles.
 HEAD = 2
-#: Columns of the parity bitmap, 64 bits each.
-_BITMAP = [f"bits{i}" for i in range(8)]
+#: Columns of the parity bitmaps of the head and of the rest, 64 bits each.
+_HEAD_BITMAP = [f"head_bits{i}" for i in range(3)]
+_REST_BITMAP = [f"bits{i}" for i in range(8)]
+_BITMAP = [*_HEAD_BITMAP, *_REST_BITMAP]
 _SCHEMA = "doc long, n_shingles long, set_key long, fragments array<array<long>>, " + ", ".join(
     f"{c} long" for c in _BITMAP
 )
@@ -109,7 +113,6 @@ def _batch(ids: pa.Array, found: words.Words, keys: np.ndarray, size: int, cuts:
     starts, counts = words.run_starts(found.first, size)
     shingles = np.split(runs.keys(starts, size), np.cumsum(counts)[:-1])
     parts, ends, totals, set_keys, bitmaps = [], [], [], [], []
-    width = 64 * len(_BITMAP)
     for i, own in enumerate(shingles):
         first, length = found.first[i], found.first[i + 1] - found.first[i]
         if 0 < length < size:
@@ -120,8 +123,8 @@ def _batch(ids: pa.Array, found: words.Words, keys: np.ndarray, size: int, cuts:
         stops = np.searchsorted(own, cuts[:-1], "left").tolist() + [
             len(own) if len(cuts) == FRAGMENTS else int(np.searchsorted(own, cuts[-1], "left"))
         ]
-        rest = own[stops[HEAD - 1] :] % np.uint64(width)
-        bitmaps.append(np.packbits(np.bincount(rest.astype(np.int64), minlength=width) & 1).view(np.int64))
+        head, rest = own[: stops[HEAD - 1]], own[stops[HEAD - 1] :]
+        bitmaps.append(np.concatenate([_parity(head, len(_HEAD_BITMAP)), _parity(rest, len(_REST_BITMAP))]))
         parts.append(own[: stops[-1]])
         ends.append(np.diff(stops, prepend=0))
     widths = np.concatenate(ends)
@@ -133,6 +136,12 @@ def _batch(ids: pa.Array, found: words.Words, keys: np.ndarray, size: int, cuts:
     return pa.RecordBatch.from_arrays(columns, ["doc", "n_shingles", "set_key", "fragments", *_BITMAP])
 
 
+def _parity(keys: np.ndarray, longs: int) -> np.ndarray:
+    """A bitmap of ``longs`` 64-bit numbers: whether an odd number of keys fall on each bit."""
+    bits = (keys % np.uint64(64 * longs)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=64 * longs) & 1).view(np.int64)
+
+
 def _spare(n: Column, min_percent: int) -> Column:
     """Shingles of a set of ``n`` that a linked partner may lack."""
     return F.floor(n * (100 - min_percent) / F.lit(100)).cast("long")
@@ -185,7 +194,7 @@ def _meetings(sets: DataFrame, min_percent: int) -> DataFrame:
     # Inverted, so that shingles of the two kinds never meet.
     whole = F.transform(F.flatten("fragments"), lambda shingle: F.bitwise_not(shingle))
     return _rarest(sets.withColumn("shingles", head), min_percent).unionByName(
-        # The bitmaps cover part of the whole order, so none of it may count twice.
+        # Here the shingles ahead are of the whole order, which the bitmaps cover already.
         _rarest(thin.withColumn("shingles", whole), min_percent).withColumn("ahead", F.lit(0))
     )
 
@@ -231,7 +240,11 @@ def _may_link(a: str, b: str, min_percent: int) -> Column:
     """
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     ahead = F.col(f"{a}.ahead") + F.col(f"{b}.ahead")
-    apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in _BITMAP), ahead)
+
+    def differing(columns: list[str]) -> Column:
+        return reduce(add, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in columns))
+
+    apart = F.greatest(ahead, differing(_HEAD_BITMAP).cast("long")) + differing(_REST_BITMAP)
     # |A ^ B| <= (n + m) * (100 - p) / (100 + p) for every linked pair.
     return (100 * F.least(n, m) >= min_percent * F.greatest(n, m)) & (
         apart * (100 + min_percent) <= (n + m) * (100 - min_percent)
