@@ -5,10 +5,11 @@ non-empty runs, never between equal values, so that the total within-run sum
 of squared deviations from the run means is smallest (the global optimum).
 Among equally good cuts the leftmost first cut wins, then the leftmost second.
 
-Runs are built over distinct values with their multiplicities, and every first
-cut is scored against all second cuts at once with prefix sums, so a group of
-``m`` distinct values costs O(m²) vector work.  A group is one category's
-assortment on one date, which bounds its size whatever the data volume.
+Runs are built over distinct values with their multiplicities and scored with
+prefix sums.  The best second cut never moves left when the first moves right, so
+halving the range of first cuts also splits that of second cuts, and a group of
+``m`` distinct values costs O(m log m).  A group is one category's assortment on
+one date, which bounds its size whatever the data volume.
 """
 
 from __future__ import annotations
@@ -36,13 +37,20 @@ def optimal_three_cuts(values: np.ndarray, weights: np.ndarray) -> tuple[int, in
         return (s2[b] - s2[a]) - s * s / n
 
     best = (np.inf, 1, 2)
-    js_all = np.arange(2, m)
-    for i in range(1, m - 1):
-        js = js_all[js_all > i]
+    # Ranges of first cuts, each with the range its best second cuts lie in.
+    todo = [(1, m - 2, 2, m - 1)]
+    while todo:
+        low, high, left, right = todo.pop()
+        i = (low + high) // 2
+        js = np.arange(max(left, i + 1), right + 1)
         total = cost(0, i) + cost(i, js) + cost(js, m)
         k = int(np.argmin(total))
-        if total[k] < best[0]:
-            best = (float(total[k]), i, int(js[k]))
+        j = int(js[k])
+        best = min(best, (float(total[k]), i, j))
+        if low < i:
+            todo.append((low, i - 1, left, j))
+        if i < high:
+            todo.append((i + 1, high, j, right))
     return best[1], best[2]
 
 

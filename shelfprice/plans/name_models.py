@@ -3,7 +3,7 @@ groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.packs import parse_pack_size, standardize_pack_size
@@ -17,12 +17,10 @@ from .landed_jobs import all_ingested
 
 
 def most_frequent_name(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Each key's most frequent non-null product name (ties: smallest)."""
-    counts = rows.where(F.col("product_name").isNotNull()).groupBy(*key, "product_name").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    w = Window.partitionBy(*key).orderBy(F.col("_n").desc(), F.col("product_name"))
-    return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*key, "product_name")
+    """Each key's most frequent product name (ties: smallest); null where it has none."""
+    counts = rows.groupBy(*key, "product_name").agg(F.count(F.lit(1)).alias("_n"))
+    named = F.when(F.col("product_name").isNotNull(), F.struct((-F.col("_n")).alias("rank"), "product_name"))
+    return counts.groupBy(*key).agg(F.min(named).alias("_first")).select(*key, "_first.product_name")
 
 
 def category_classifier_from_names(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +40,9 @@ def category_classifier_from_names(spark: SparkSession, root: str) -> DataFrame:
         F.col("product_id").isNotNull() & (F.col("product_id") != "")
     )
     # Every landed product gets a prediction; one without any name is scored
-    # by the class priors alone.
-    keys = products.select("retailer", "product_id").distinct()
-    items = keys.join(most_frequent_name(products, ["retailer", "product_id"]), ["retailer", "product_id"], "left")
+    # by the class priors alone.  Stored, since scoring reads the names several
+    # times and each time would parse all pages.
+    items = cut_lineage(most_frequent_name(products, ["retailer", "product_id"]))
     predicted = predict_naive_bayes(items, ["retailer", "product_id"], "retailer", "category", "product_name", classes, counts)
     return predicted.select("retailer", "product_id", F.col("category").alias("predicted_category"))
 
@@ -70,10 +68,9 @@ def brand_from_name(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(snapshot(spark, root, "gama").select(F.lit("gama").alias("retailer"), "product_id", "product_name"))
         .where(F.col("product_id").isNotNull())
     )
-    keys = rows.select("retailer", "product_id").distinct()
     names = most_frequent_name(rows, ["retailer", "product_id"])
-    predicted = predict_brands(names, ["retailer", "product_id"], "product_name", model)
-    return keys.join(predicted, ["retailer", "product_id"], "left").select(
+    predicted = predict_brands(names.where("product_name IS NOT NULL"), ["retailer", "product_id"], "product_name", model)
+    return names.select("retailer", "product_id").join(predicted, ["retailer", "product_id"], "left").select(
         "retailer", "product_id", F.col("label").alias("predicted_brand")
     )
 

@@ -90,6 +90,12 @@ def test_optimal_cuts_match_brute_force(seed):
     assert optimal_three_cuts(logs, weights) == _brute_cuts(logs, weights)
 
 
+def test_optimal_cuts_of_many_values():
+    values = np.unique(np.random.default_rng(3).lognormal(0, 1, 90))
+    weights = np.random.default_rng(4).integers(1, 9, len(values)).astype(float)
+    assert optimal_three_cuts(np.log(values), weights) == _brute_cuts(np.log(values), weights)
+
+
 def test_three_tiers_groups(spark):
     rows = [("a", f"p{i}", v) for i, v in enumerate([1.0, 1.1, 1.2, 5.0, 5.5, 20.0, 21.0])]
     rows += [("b", "q1", 1.0), ("b", "q2", 1.0), ("b", "q3", 2.0)]  # only two distinct values
