@@ -3,13 +3,16 @@
 Every document gets a few counts.  Documents that are too short or repeat
 themselves fail at once.  For the others the counts become a vector of transformed
 ratios, and each language and source gets the centre and covariance of its most
-concentrated documents (minimum covariance determinant).  A document is rejected
-when its Mahalanobis distance from them is improbably large, so what is usual in one
-source does not have to be usual in another.
+concentrated documents (minimum covariance determinant).  The fewer documents a
+source has, the more its estimates are drawn towards those of its language.  A document
+is rejected when its Mahalanobis distance from them is improbably large, so what is
+usual in one source does not have to be usual in another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +27,16 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 COVERAGE = 0.75
 #: Concentration steps; the determinant changes little after the first few.
 STEPS = 4
-#: Groups with fewer documents are judged with all small groups of their language.
-SMALLEST_GROUP = 200
 #: Spread that is never held against a document, per dimension of the vector.  Most
 #: groups have no repeats at all; with these, repeats below the base rule's limit
 #: reject a document only together with something else.
 _TOLERANCE = [0.05, 0.05, 0.08, 0.12]
 _X = [f"x{i}" for i in range(len(_TOLERANCE))]
+_PAIRS = [(i, j) for i in range(len(_X)) for j in range(i + 1)]
+#: Documents, five per dimension, with which a source's own estimates count as much as
+#: its language's.  The odds grow with the square of their number: a few odd documents
+#: do not make a style, and a source of some dozens is judged by its own almost alone.
+EVEN_SIZE = 5 * len(_X)
 #: A rejected document is further out than this share of regular ones.
 CONFIDENCE = 1 - 1e-9
 
@@ -99,23 +105,23 @@ def _vector() -> list[Column]:
     ]
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre ``m*`` and Cholesky factor ``l**`` of each group's covariance."""
-    size = range(len(_X))
-    moments = [F.avg(x).alias(f"m{i}") for i, x in enumerate(_X)]
-    moments += [
-        F.coalesce(F.covar_pop(_X[i], _X[j]), F.lit(0.0)).alias(f"c{i}{j}") for i in size for j in range(i + 1)
-    ]
-    found = rows.groupBy("group").agg(*moments)
+def _estimates(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Centre ``m*`` and covariance ``c**`` of each group."""
     # The covariance of the most concentrated part is too small by a known factor.
     part = quantile(COVERAGE, len(_X))
     scale = COVERAGE / share_within(part, len(_X) + 2)
-    for i in size:
-        for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") * scale - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
-            value = F.sqrt(F.greatest(rest, F.lit(0.0)) + _TOLERANCE[i] ** 2) if i == j else rest / F.col(f"l{j}{j}")
-            found = found.withColumn(f"l{i}{j}", value)
-    return found.drop(*[f"c{i}{j}" for i in size for j in range(i + 1)])
+    moments = [F.avg(x).alias(f"m{i}") for i, x in enumerate(_X)]
+    moments += [(F.coalesce(F.covar_pop(_X[i], _X[j]), F.lit(0.0)) * scale).alias(f"c{i}{j}") for i, j in _PAIRS]
+    return rows.groupBy(*by).agg(*moments)
+
+
+def _factored(estimates: DataFrame) -> DataFrame:
+    """``estimates`` with the Cholesky factor ``l**`` of the covariance and the tolerance in its place."""
+    for i, j in _PAIRS:
+        rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
+        value = F.sqrt(F.greatest(rest, F.lit(0.0)) + _TOLERANCE[i] ** 2) if i == j else rest / F.col(f"l{j}{j}")
+        estimates = estimates.withColumn(f"l{i}{j}", value)
+    return estimates.drop(*[f"c{i}{j}" for i, j in _PAIRS])
 
 
 def _distance() -> Column:
@@ -127,17 +133,39 @@ def _distance() -> Column:
     return sum((step * step for step in steps), F.lit(0.0))
 
 
-def _medians(rows: DataFrame) -> DataFrame:
+def _medians(rows: DataFrame, by: list[str], side: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """First estimates, from medians and median deviations, which outliers hardly move."""
-    middle = rows.groupBy("group").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(_X)])
+    middle = rows.groupBy(*by).agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(_X)])
     away = [F.percentile_approx(F.abs(F.col(x) - F.col(f"m{i}")), 0.5).alias(f"s{i}") for i, x in enumerate(_X)]
-    spread = rows.join(middle, "group").groupBy("group").agg(*[F.first(f"m{i}").alias(f"m{i}") for i in range(len(_X))], *away)
-    factors = [
-        (F.sqrt((1.4826 * F.col(f"s{i}")) ** 2 + _TOLERANCE[i] ** 2) if i == j else F.lit(0.0)).alias(f"l{i}{j}")
-        for i in range(len(_X))
-        for j in range(i + 1)
-    ]
-    return spread.select("group", *[f"m{i}" for i in range(len(_X))], *factors)
+    centre = [F.first(f"m{i}").alias(f"m{i}") for i in range(len(_X))]
+    spread = rows.join(side(middle), by).groupBy(*by).agg(*centre, *away)
+    covariance = [((1.4826 * F.col(f"s{i}")) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in _PAIRS]
+    return spread.select(*by, *[f"m{i}" for i in range(len(_X))], *covariance)
+
+
+def _concentrated(rows: DataFrame, by: list[str], few: bool = False) -> DataFrame:
+    """Centre and covariance of the most concentrated documents of each group.
+
+    With ``few`` groups the estimates are sent to the rows, so that a large group stays spread out.
+    """
+    side = F.broadcast if few else lambda estimates: estimates
+    estimates = cut_lineage(_medians(rows, by, side))
+    for _ in range(STEPS):
+        distances = rows.join(side(_factored(estimates)), by).select(*by, *_X, _distance().alias("distance"))
+        reach = distances.groupBy(*by).agg(F.percentile_approx("distance", COVERAGE).alias("reach"))
+        estimates = cut_lineage(_estimates(distances.join(side(reach), by).where("distance <= reach"), by))
+    return estimates
+
+
+def _source_estimates(rows: DataFrame) -> DataFrame:
+    """Estimates of every source in a language, drawn towards the language's if it has few documents."""
+    names = [f"m{i}" for i in range(len(_X))] + [f"c{i}{j}" for i, j in _PAIRS]
+    sizes = rows.groupBy("_lang", "_source").agg(F.count(F.lit(1)).cast("double").alias("_size"))
+    language = _concentrated(rows, ["_lang"], few=True).select("_lang", *[F.col(n).alias(f"_{n}") for n in names])
+    own = _concentrated(rows, ["_lang", "_source"]).join(sizes, ["_lang", "_source"]).join(F.broadcast(language), "_lang")
+    weight = F.col("_size") ** 2 / (F.col("_size") ** 2 + EVEN_SIZE**2)
+    drawn = [(weight * F.col(n) + (1 - weight) * F.col(f"_{n}")).alias(n) for n in names]
+    return cut_lineage(_factored(own.select("_lang", "_source", *drawn)))
 
 
 def judged(
@@ -148,9 +176,8 @@ def judged(
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` % of the words in repeated runs.  ``distance`` is the squared distance from
-    the document's group, null where the base rules failed.  Null languages and
-    sources are values like others; a source with few documents in a language joins the
-    other such sources.  Repeated rows are judged alike and stay.
+    the document's source in its language, null where the base rules failed.  Null
+    languages and sources are values like others.  Repeated rows are judged alike and stay.
     """
     counted = text_counts(docs, text_col)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
@@ -159,20 +186,11 @@ def judged(
     rows = cut_lineage(
         counted.select("*", failed.alias("base_failed"), names[0].alias("_lang"), names[1].alias("_source"), *vectors)
     )
-    sizes = rows.where("NOT base_failed").groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_size"))
-    source = F.when(F.col("_size") >= SMALLEST_GROUP, F.col("_source"))
-    groups = sizes.select("_lang", "_source", F.struct("_lang", source.alias("source")).cast("string").alias("group"))
-    rows = rows.join(groups, ["_lang", "_source"], "left")
-    regular = rows.where("NOT base_failed").select("group", *_X)
-    estimates = cut_lineage(_medians(regular))
-    for _ in range(STEPS):
-        distances = regular.join(estimates, "group").select("group", *_X, _distance().alias("distance"))
-        reach = distances.groupBy("group").agg(F.percentile_approx("distance", COVERAGE).alias("reach"))
-        estimates = cut_lineage(_estimates(distances.join(reach, "group").where("distance <= reach")))
+    estimates = _source_estimates(rows.where("NOT base_failed").select("_lang", "_source", *_X))
     distance = F.when(~F.col("base_failed"), _distance())
     near = F.coalesce(distance <= quantile(CONFIDENCE, len(_X)), F.lit(False))
     own = [F.col(f"`{c}`") for c in counted.columns]
-    return rows.join(estimates, "group", "left").select(
+    return rows.join(estimates, ["_lang", "_source"], "left").select(
         *own, "base_failed", distance.alias("distance"), near.alias("kept")
     )
 

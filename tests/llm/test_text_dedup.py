@@ -115,6 +115,22 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     assert kept == set(range(300))
 
 
+def test_quality_keeps_a_small_source_with_its_own_style(spark):
+    rnd = random.Random(9)
+    words = ["".join(rnd.choices(string.ascii_lowercase, k=rnd.randint(2, 9))) for _ in range(500)]
+
+    def text(symbols: float) -> str:
+        return " ".join(w + "|" * (rnd.random() < symbols) for w in rnd.choices(words, k=rnd.randint(100, 300)))
+
+    rows = [(i, text(0), "en", f"prose {i % 6}", None, None) for i in range(360)]
+    rows += [(i, text(0.25), "en", "tables", None, None) for i in range(360, 420)]
+    # Junk in either kind of source, and alone in a source that is too small to have a style.
+    junk = " ".join(w + "###" for w in rnd.choices(words, k=100))
+    rows += [(420 + i, junk, "en", source, None, None) for i, source in enumerate(["prose 1", "tables", "alone"])]
+    kept = {r.doc_id for r in judged(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == set(range(420))
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for job in (near_duplicate_groups, without_repeated_passages, without_widespread_lines, judged):
