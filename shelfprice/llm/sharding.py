@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm.numbering import numbered
-from shelfprice.session import cut_lineage, path_exists, scratch_path
+from shelfprice.session import cut_lineage, output_path, path_exists
 
 SLOTS = 4096
 #: A text group above this share of a shard is dealt over all slots row by row.
@@ -78,19 +78,26 @@ def balanced_map(slot_bytes: dict[int, int], shards: int, current: dict[int, int
 
 
 def store_map(spark: SparkSession, path: str, shards_by_slot: dict[int, int]) -> int:
-    """Adds a version of the slot map below ``path`` and returns its number, from 1."""
+    """Adds a version of the slot map below ``path`` and returns its number, from 1.
+
+    The number of a version that a stopped run left unfinished is not used again.
+    """
     version = latest_version(spark, path) + 1
+    while path_exists(spark, f"{path}/version={version}"):
+        version += 1
     rows = spark.createDataFrame(sorted(shards_by_slot.items()), _MAP)
     rows.coalesce(1).write.parquet(f"{path}/version={version}")
     return version
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
-    """Number of the newest stored map; 0 if there is none."""
-    version = 0
-    while path_exists(spark, f"{path}/version={version + 1}/_SUCCESS"):
+    """Number of the newest map that was stored whole; 0 if there is none."""
+    version = whole = 0
+    while path_exists(spark, f"{path}/version={version + 1}"):
         version += 1
-    return version
+        if path_exists(spark, f"{path}/version={version}/_SUCCESS"):
+            whole = version
+    return whole
 
 
 def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
@@ -123,10 +130,14 @@ def shard_by_bytes(
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
-    """The shard of every document and its place there; shards hold near-equal bytes."""
+    """The shard of every document and its place there; shards hold near-equal bytes.
+
+    With an output folder set, a rerun edits the slot map of the last run, so documents
+    move only as far as new data make it necessary.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     no_growth: Column = F.lit(None).cast("int")
-    return shard_by_bytes(docs, shards, scratch_path(spark, "slot-map")).select(
+    return shard_by_bytes(docs, shards, output_path(spark, "slot-map")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("place").alias("slot"), no_growth.alias("grown_shard"), "slot_id",
     )

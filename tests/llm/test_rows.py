@@ -6,6 +6,7 @@ import numpy as np
 
 from shelfprice.llm import chat, sharding
 from shelfprice.llm.nearest import nearest_neighbours
+from shelfprice.session import OUTPUT_CONF
 
 
 def test_nearest_neighbours_have_high_recall(spark):
@@ -69,3 +70,26 @@ def test_shards_hold_equal_bytes_and_edits_move_little(spark, scratch):
     assert {grown[slot] for slot in moved} == {4} and len(moved) < len(before) / 2
     assert sharding.shard_by_bytes(table.limit(0), 4, scratch + "/map").count() == 0
     assert sharding.latest_version(spark, scratch + "/map") == 2
+
+
+def test_rerun_on_grown_documents_edits_the_stored_map(spark, tmp_path):
+    rows = [(i, f"{i} " * (i % 97 + 1)) for i in range(3300)]
+    found = []
+    spark.conf.set(OUTPUT_CONF, str(tmp_path / "out"))
+    try:
+        for name, count in (("first", 3000), ("grown", 3300)):
+            table = spark.createDataFrame(rows[:count], "doc_id long, text string")
+            table.write.parquet(str(tmp_path / name / "documents.parquet"))
+            found.append({r.doc_id: r for r in sharding.sharded_documents(spark, str(tmp_path / name)).collect()})
+            # What a run that was stopped while it stored a map leaves behind.
+            (tmp_path / "out" / "slot-map" / "version=2").mkdir(exist_ok=True)
+    finally:
+        spark.conf.unset(OUTPUT_CONF)
+    first, grown = found
+    assert len(first) == 3000 and len(grown) == 3300
+    assert sum(grown[i].shard != first[i].shard for i in first) < 300
+    held = collections.Counter()
+    for r in grown.values():
+        held[r.shard] += r.size
+    assert max(held.values()) < 1.05 * min(held.values())
+    assert sharding.latest_version(spark, str(tmp_path / "out" / "slot-map")) == 3
