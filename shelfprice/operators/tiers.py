@@ -8,12 +8,15 @@ Among equally good cuts the leftmost first cut wins, then the leftmost second.
 Runs are built over distinct values with their multiplicities and scored with
 prefix sums.  The best second cut never moves left when the first moves right, so
 halving the range of first cuts also splits that of second cuts, and a group of
-``m`` distinct values costs O(m log m).  A group is one category's assortment on
-one date, which bounds its size whatever the data volume.
+``m`` distinct values costs O(m log m).  Only a group's distinct values and their
+counts come together in one task; its rows stay where they are and get the two cuts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -54,14 +57,13 @@ def optimal_three_cuts(values: np.ndarray, weights: np.ndarray) -> tuple[int, in
     return best[1], best[2]
 
 
-def _tier_group(pdf: pd.DataFrame, value_col: str) -> pd.DataFrame:
-    logs = np.log(pdf[value_col].to_numpy(dtype=float))
-    distinct, inverse, counts = np.unique(logs, return_inverse=True, return_counts=True)
+def _tier_starts(values: np.ndarray, counts: np.ndarray) -> tuple[float, float] | None:
+    """Smallest values of tiers 2 and 3; None if fewer than three differ."""
+    distinct, inverse = np.unique(np.log(values), return_inverse=True)
     if len(distinct) < 3:
-        return pdf.iloc[0:0].assign(tier=pd.Series(dtype="int32"))
-    i, j = optimal_three_cuts(distinct, counts.astype(float))
-    tier = np.where(inverse < i, 1, np.where(inverse < j, 2, 3)).astype("int32")
-    return pdf.assign(tier=tier)
+        return None
+    i, j = optimal_three_cuts(distinct, np.bincount(inverse, counts))
+    return float(values[inverse == i].min()), float(values[inverse == j].min())
 
 
 def three_tiers(values: DataFrame, group: list[str], value_col: str, id_col: str) -> DataFrame:
@@ -69,9 +71,22 @@ def three_tiers(values: DataFrame, group: list[str], value_col: str, id_col: str
     distinct positive values; other groups are skipped."""
     ship_package(values.sparkSession)
     rows = values.where(F.col(value_col) > 0).select(*group, id_col, value_col)
-    schema = T.StructType(rows.schema.fields + [T.StructField("tier", T.IntegerType())])
+    counted = rows.groupBy(*group, F.col(value_col).cast("double").alias("_value")).agg(F.count(F.lit(1)).alias("_count"))
+    keys = [f"_{name}" for name in group]
+    schema = T.StructType(
+        [T.StructField(key, rows.schema[name].dataType) for key, name in zip(keys, group)]
+        + [T.StructField("_second", T.DoubleType()), T.StructField("_third", T.DoubleType())]
+    )
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _tier_group(pdf, value_col)
+        starts = _tier_starts(pdf["_value"].to_numpy(), pdf["_count"].to_numpy(dtype=float))
+        one = pdf[group].iloc[: 1 if starts else 0].set_axis(keys, axis=1)
+        second, third = starts or (0.0, 0.0)
+        return one.assign(_second=second, _third=third)
 
-    return rows.groupBy(*group).applyInPandas(run, schema)
+    starts = counted.groupBy(*group).applyInPandas(run, schema)
+    same = reduce(and_, [rows[name].eqNullSafe(starts[key]) for key, name in zip(keys, group)])
+    value = F.col(value_col)
+    tier = F.when(value < F.col("_second"), 1).when(value < F.col("_third"), 2).otherwise(3)
+    # One small row per group, so a large group is not gathered for the join either.
+    return rows.join(F.broadcast(starts), same).select(*group, id_col, value_col, tier.alias("tier"))

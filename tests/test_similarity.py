@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfprice.operators.components import connected_components
 from shelfprice.operators.similarity import jaccard_pairs, similar_groups
@@ -127,3 +128,10 @@ def test_similar_groups_match_brute_force(spark):
         members.setdefault(find(n), []).append(n)
     want = {(n, min(m), len(m)) for m in members.values() if len(m) > 1 for n in m}
     assert got == want
+
+
+def test_three_tiers_leave_a_large_group_spread_out(spark):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("string(null) AS g", "id AS product_id", "exp(id % 3) + id % 2 / 100 AS v")
+    found = three_tiers(rows, ["g"], "v", "product_id").withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 4000 and all(r.tier == r.product_id % 3 + 1 for r in found)
+    assert len({r.task for r in found}) == 8
