@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfprice.llm import vector_dedup
+from shelfprice.llm import hard_negatives, vector_dedup
 from shelfprice.llm.vector_dedup import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, cell int"
@@ -54,3 +54,34 @@ def test_no_and_few_vectors(spark):
     rows = [(7, [1.0, 0.0], 0), (3, [1.0, 0.0], 0), (3, [1.0, 0.01], 0), (9, [0.0, 1.0], 0)]
     found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.vec_id, r.component_id, r.kept) for r in found) == [(3, 3, True), (3, 3, True), (7, 3, False), (9, 9, True)]
+
+
+def plain_negatives(rows: list[tuple]) -> list[tuple]:
+    """Hard negatives of every seventh row, by scoring all rows."""
+    usable = [(i, label, np.floor(256 * np.float32(v).astype(np.float64))) for i, label, v in rows if label is not None]
+    ids, labels = np.array([r[0] for r in usable]), np.array([r[1] for r in usable])
+    scores = np.stack([r[2] for r in usable]) @ np.stack([r[2] for r in usable]).T
+    found = []
+    for a in np.flatnonzero(ids % 7 == 0):
+        order = np.lexsort((ids, -scores[a]))
+        for p in [i for i in order if labels[i] == labels[a] and i != a][:5]:
+            fits = [i for i in order if labels[i] != labels[a] and 50 * scores[a, p] <= 100 * scores[a, i] <= 95 * scores[a, p]]
+            found += [(ids[a], ids[p], rank, ids[n], scores[a, p], scores[a, n]) for rank, n in enumerate(fits[:3], 1)]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("block", [10_000, 400])
+def test_hard_negatives_equal_scoring_all_rows(spark, monkeypatch, block):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", block)
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(1500, 12)) + 2 * rng.normal(size=(20, 12))[rng.integers(0, 20, 1500)]
+    vectors[200:600] = vectors[200]
+    vectors[700] = 0
+    labels = [None if i % 50 == 3 else int(x) for i, x in enumerate(rng.integers(0, 4, 1500))]
+    rows = [(i, label, v.tolist()) for i, (label, v) in enumerate(zip(labels, vectors))]
+    odd = [None, [], [float("inf")] * 12, [None] * 12, [1.0] * 3]
+    table = spark.createDataFrame(rows + [(7000 + i, 1, v) for i, v in enumerate(odd)], "vec_id long, label int, embedding array<float>")
+    found = hard_negatives.hard_negatives(table.withColumn("part", table.label), "vec_id % 7 = 0").collect()
+    assert sorted(tuple(r) for r in found) == plain_negatives(rows)
+    assert hard_negatives.hard_negatives(table.where("vec_id < 0"), "true").count() == 0
+    assert hard_negatives.hard_negatives(table.where("vec_id < 9"), "false").count() == 0
