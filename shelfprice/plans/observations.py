@@ -23,11 +23,16 @@ KEY = ["retailer", "store_id", "product_id"]
 OBSERVATION = KEY + ["snapshot_date"]
 
 
-def landed_prices(spark: SparkSession, root: str) -> DataFrame:
+def on_days(rows: DataFrame, days: list | None) -> DataFrame:
+    """``rows`` of the given snapshot dates, or all of them without any given."""
+    return rows if days is None else rows.where(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in days]))
+
+
+def landed_prices(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
     """Ingested product rows with their listed price as a number."""
     frames = []
     for retailer in RETAILERS:
-        rows = ingest_listings(spark, root, retailer)
+        rows = ingest_listings(spark, root, retailer, days)
         if retailer == "alfa":
             price = F.when(F.col("json_ok"), F.col("price"))
         elif retailer == "beta":
@@ -64,10 +69,11 @@ def observations_from(archive: DataFrame | None, landed: DataFrame | None) -> Da
     return agg.select(*OBSERVATION, "price", "rows", origin.alias("origin"))
 
 
-def price_observations(spark: SparkSession, root: str) -> DataFrame:
+def price_observations(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
     """One price observation per retailer, store, product and day from the
-    archive and the landed pages together."""
-    return observations_from(union_retailer_archive_prices(spark, root), landed_prices(spark, root))
+    archive and the landed pages together; ``days`` limits the snapshot dates."""
+    archive = on_days(union_retailer_archive_prices(spark, root), days)
+    return observations_from(archive, landed_prices(spark, root, days))
 
 
 def _priced(spark: SparkSession, root: str) -> DataFrame:
@@ -107,66 +113,9 @@ def merge_current_prices(current: DataFrame, day: DataFrame) -> DataFrame:
     )
 
 
-def latest_prices_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current price per retailer, store and product over every observation."""
-    return current_prices(price_observations(spark, root))
-
-
-# ------------------------------------------------------------------ spells
-def _ordered(key=KEY):
-    return Window.partitionBy(*key).orderBy("snapshot_date")
-
-
-def price_spells_from(priced: DataFrame) -> DataFrame:
-    """Runs of consecutive priced observations at one unchanged price."""
-    w = _ordered()
-    changed = F.coalesce(F.lag("price").over(w) != F.col("price"), F.lit(True))
-    spells = priced.withColumn("_spell", F.sum(changed.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    agg = spells.groupBy(*KEY, "_spell").agg(
-        F.min("snapshot_date").alias("valid_from"),
-        F.max("snapshot_date").alias("valid_to"),
-        F.first("price").alias("price"),
-        F.count(F.lit(1)).cast("int").alias("observations"),
-    )
-    is_open = F.col("_spell") == F.max("_spell").over(Window.partitionBy(*KEY))
-    return agg.select(*KEY, "valid_from", "valid_to", "price", "observations", is_open.alias("is_open"))
-
-
-def price_spells(spark: SparkSession, root: str) -> DataFrame:
-    """Per retailer, store and product, the runs of unchanged price."""
-    return price_spells_from(_priced(spark, root))
-
-
-def extend_spells(spells: DataFrame, day: DataFrame) -> DataFrame:
-    """Merges one newer day of priced observations into a spell table: an
-    unchanged price extends the open spell, a new price closes it and opens a
-    new one, a new key opens its first spell."""
-    day = day.where(F.col("price").isNotNull()).select(*KEY, "snapshot_date", "price")
-    open_ = spells.where("is_open")
-    closed = spells.where(~F.col("is_open"))
-    j = open_.alias("s").join(day.alias("d"), KEY, "full_outer")
-    same = F.col("s.price") == F.col("d.price")
-    extended = j.where(F.col("d.price").isNotNull() & F.col("s.price").isNotNull() & same).select(
-        *KEY, "s.valid_from", F.col("d.snapshot_date").alias("valid_to"), "s.price",
-        (F.col("s.observations") + 1).cast("int").alias("observations"), F.lit(True).alias("is_open"),
-    )
-    untouched = j.where(F.col("d.price").isNull()).select(
-        *KEY, "s.valid_from", "s.valid_to", "s.price", "s.observations", "s.is_open"
-    )
-    changed = j.where(F.col("d.price").isNotNull() & (F.col("s.price").isNull() | ~same))
-    closing = changed.where(F.col("s.price").isNotNull()).select(
-        *KEY, "s.valid_from", "s.valid_to", "s.price", "s.observations", F.lit(False).alias("is_open")
-    )
-    opening = changed.select(
-        *KEY, F.col("d.snapshot_date").alias("valid_from"), F.col("d.snapshot_date").alias("valid_to"),
-        F.col("d.price").alias("price"), F.lit(1).alias("observations"), F.lit(True).alias("is_open"),
-    )
-    return reduce(DataFrame.unionByName, [closed, extended, untouched, closing, opening])
-
-
 # ---------------------------------------------------------------- changes
 def price_changes_from(priced: DataFrame) -> DataFrame:
-    w = _ordered()
+    w = Window.partitionBy(*KEY).orderBy("snapshot_date")
     prev = priced.select(
         *KEY, "snapshot_date", "price",
         F.lag("snapshot_date").over(w).alias("prev_date"),
@@ -307,14 +256,13 @@ def beta_sort_order_violations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def product_attribute_history(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned name and brand of each product: a new version whenever the
-    day's most frequent (name, brand) pair differs from the previous day's."""
-    archive = well_formed_archive(spark, root).select("retailer", "product_id", "snapshot_date", "product_name", "brand")
+def daily_attributes(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
+    """Each product's most frequent (name, brand) pair of every day."""
+    archive = on_days(well_formed_archive(spark, root), days).select("retailer", "product_id", "snapshot_date", "product_name", "brand")
     landed = reduce(
         DataFrame.unionByName,
         [
-            ingest_listings(spark, root, r).select(
+            ingest_listings(spark, root, r, days).select(
                 "retailer", "product_id", "snapshot_date", "product_name",
                 (F.col("brand") if r == "alfa" else F.lit(None).cast("string")).alias("brand"),
             )
@@ -328,18 +276,5 @@ def product_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     day = Window.partitionBy("retailer", "product_id", "snapshot_date").orderBy(
         F.col("_n").desc(), F.col("product_name").asc_nulls_first(), F.col("brand").asc_nulls_first()
     )
-    daily = counts.withColumn("_r", F.row_number().over(day)).where("_r = 1")
-    w = Window.partitionBy("retailer", "product_id").orderBy("snapshot_date")
-    prev_same = F.lag("product_name").over(w).eqNullSafe(F.col("product_name")) & F.lag("brand").over(w).eqNullSafe(
-        F.col("brand")
-    )
-    first_row = F.lag("snapshot_date").over(w).isNull()
-    starts = daily.withColumn("_new", first_row | ~prev_same).where("_new")
-    nxt = F.lead("snapshot_date").over(w)
-    return starts.select(
-        "retailer", "product_id",
-        F.col("snapshot_date").alias("valid_from"),
-        F.date_sub(nxt, 1).alias("valid_to"),
-        "product_name", "brand",
-        nxt.isNull().alias("is_current"),
-    )
+    best = counts.withColumn("_r", F.row_number().over(day)).where("_r = 1")
+    return best.select("retailer", "product_id", "snapshot_date", "product_name", "brand")

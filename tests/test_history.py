@@ -7,12 +7,13 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from shelfprice.operators.runs import merge_runs, runs_of
+from shelfprice.plans.histories import spells_from
 from shelfprice.plans.observations import (
+    KEY,
     current_prices,
-    extend_spells,
     merge_current_prices,
     price_changes_from,
-    price_spells_from,
     prior_low_from,
     promotion_flags_from,
 )
@@ -58,7 +59,7 @@ def _spells_brute(rows):
 def test_spells_and_changes(spark):
     rows = _observations()
     df = spark.createDataFrame(rows, SCHEMA).where(F.col("price").isNotNull())
-    got = {tuple(r) for r in price_spells_from(df).collect()}
+    got = {tuple(r) for r in spells_from(runs_of(df, KEY, ["price"])).collect()}
     assert got == _spells_brute(rows)
     changes = price_changes_from(df).collect()
     brute = []
@@ -74,14 +75,16 @@ def test_spells_and_changes(spark):
     assert sorted(tuple(r)[:7] for r in changes) == sorted(brute)
 
 
-def test_spells_extend_day_by_day(spark):
-    rows = [r for r in _observations(seed=3) if r[4] is not None]
+def test_spells_merge_days_in_any_order(spark):
+    rows = [r for r in _observations(seed=3, products=4, days=8) if r[4] is not None]
     days = sorted({r[3] for r in rows})
-    table = price_spells_from(spark.createDataFrame([r for r in rows if r[3] == days[0]], SCHEMA))
-    for d in days[1:]:
-        table = extend_spells(table, spark.createDataFrame([r for r in rows if r[3] == d], SCHEMA))
-        table = spark.createDataFrame(table.collect(), table.schema)
-    assert {tuple(r) for r in table.collect()} == _spells_brute(rows)
+    late = days[:4] + days[5:] + [days[4], days[2]]
+    for order in (late, random.Random(2).sample(days, len(days))):
+        runs = runs_of(spark.createDataFrame([], SCHEMA), KEY, ["price"])
+        for d in order:
+            runs = merge_runs(runs, spark.createDataFrame([r for r in rows if r[3] == d], SCHEMA), KEY, ["price"])
+            runs = spark.createDataFrame(runs.collect(), runs.schema)
+        assert {tuple(r) for r in spells_from(runs).collect()} == _spells_brute(rows)
 
 
 def test_current_price_merge_is_order_independent(spark):

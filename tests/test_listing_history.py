@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shelfprice.plans import observations
+from shelfprice.plans import histories, observations
 from shelfprice.sources.tables import TABLE_SCHEMAS
 
 from .page_fixtures import DAY, page_row, write_tables
@@ -79,7 +79,7 @@ def test_beta_sort_order_violations(spark, root):
 def test_attribute_versions(spark, root):
     got = [
         (r.valid_from.day, r.valid_to.day if r.valid_to else None, r.product_name, r.brand, r.is_current)
-        for r in observations.product_attribute_history(spark, root).where("retailer = 'alfa'").orderBy("valid_from").collect()
+        for r in histories.product_attribute_history(spark, root).where("retailer = 'alfa'").orderBy("valid_from").collect()
     ]
     # Day 3 has two upper-case rows against one: the upper-case name wins.
     assert got == [
