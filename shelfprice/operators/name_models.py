@@ -26,11 +26,13 @@ def name_words(name: Column) -> Column:
 
 def word_ngrams(words: Column, n: int) -> Column:
     """Contiguous ``n``-word sequences of a word array, joined by spaces."""
-    last = F.size(words) - n
-    return F.when(
-        last >= 0,
-        F.transform(F.sequence(F.lit(0), last), lambda i: F.array_join(F.slice(words, i + 1, n), " ")),
-    ).otherwise(F.array().cast("array<string>"))
+    grams = words
+    for i in range(1, n):
+        # The sequences so far, each with the word that follows it.
+        shorter = F.slice(grams, 1, F.greatest(F.size(words) - i, F.lit(0)))
+        following = F.slice(words, i + 1, F.greatest(F.size(words) - i, F.lit(0)))
+        grams = F.zip_with(shorter, following, lambda gram, word: F.concat_ws(" ", gram, word))
+    return grams
 
 
 def features(name: Column, max_n: int = 2) -> Column:
@@ -109,23 +111,29 @@ def brand_span(name: Column) -> Column:
     words = F.split(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")), " ")
     first_digit = F.array_position(F.transform(words, lambda w: w.rlike("[0-9]")), True).cast("int")
     head = F.when(first_digit > 0, F.slice(words, 1, first_digit - 1)).otherwise(words)
-    caps = F.transform(head, lambda w, i: (i > 0) & w.rlike(r"^\p{Lu}"))
-    last_cap = (F.size(caps) - F.array_position(F.reverse(caps), True) + 1).cast("int")
-    has_cap = F.array_position(caps, True) > 0
-    before = F.filter(F.sequence(F.lit(1), last_cap), lambda i: ~F.element_at(caps, i.cast("int")))
-    start = (F.coalesce(F.array_max(before), F.lit(0)) + 1).cast("int")
-    span = F.array_join(F.slice(head, start, last_cap - start + 1), " ")
-    return F.when(has_cap & (F.size(head) > 1), span)
+
+    def extended(run: Column, word: Column) -> Column:
+        """Bounds of the last run of capitals after one more word, which has number ``at``."""
+        capital = (run["at"] > 1) & word.rlike(r"^\p{Lu}")
+        start = F.when(capital & (run["end"] < run["at"] - 1), run["at"]).otherwise(run["start"])
+        return F.struct((run["at"] + 1).alias("at"), start.alias("start"), F.when(capital, run["at"]).otherwise(run["end"]).alias("end"))
+
+    none = F.struct(F.lit(1).alias("at"), F.lit(0).alias("start"), F.lit(0).alias("end"))
+    last = F.aggregate(head, none, extended)
+    return F.when(last["end"] > 0, F.array_join(F.slice(head, last["start"], last["end"] - last["start"] + 1), " "))
 
 
 def predict_brands(items: DataFrame, key: list[str], text: str, dictionary: DataFrame) -> DataFrame:
     """Brand of each item: the known brand whose words appear in the name
     (most words first, then most support); otherwise the name's brand span."""
-    starts = items.select(*key, F.posexplode(name_words(F.col(text))).alias("_i", "_word"), name_words(F.col(text)).alias("_words"))
-    length = F.explode(F.sequence(F.lit(1), F.size("_words") - F.col("_i"))).alias("_n")
-    exploded = starts.select(*key, "_words", "_i", length).select(
-        *key, F.array_join(F.slice("_words", F.col("_i") + 1, F.col("_n")), " ").alias("key")
+    # Only runs as long as some brand; there are few lengths, however many brands.
+    lengths = F.broadcast(dictionary.select(F.col("words").alias("_n")).distinct())
+    # A row of its own, so that the words are split once and not again for every run.
+    worded = items.select(*key, F.inline(F.array(F.struct(name_words(F.col(text)).alias("_words")))))
+    runs = F.transform(
+        F.sequence(F.lit(1), F.size("_words") - F.col("_n") + 1), lambda i: F.array_join(F.slice("_words", i, F.col("_n")), " ")
     )
+    exploded = worded.join(lengths, F.size("_words") >= F.col("_n")).select(*key, F.explode(runs).alias("key"))
     matched = exploded.join(dictionary, "key").groupBy(*key).agg(
         F.max(F.struct("words", "support", "label")).alias("_b")
     )

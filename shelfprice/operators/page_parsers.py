@@ -126,6 +126,13 @@ def _last_segment_but_one(url: str):
     return parts[-2] if len(parts) >= 2 else None
 
 
+def _int_or_none(text: str) -> int | None:
+    """The number, if it fits a 32-bit column."""
+    digits = text.lstrip("+-").lstrip("0") or "0"
+    number = int(digits[:11]) * (-1 if text[0] == "-" else 1)
+    return number if -(2**31) <= number < 2**31 else None
+
+
 def parse_beta_page(html: str):
     """Returns ``(pager_found, last_page, cards)``; ``cards`` is None for a bad
     page, while the pager is read either way."""
@@ -134,8 +141,8 @@ def parse_beta_page(html: str):
     last_page = None
     if pager:
         value = pager[-1].attrs.get("data-page")
-        if value is not None and _INTEGER.fullmatch(value.strip()) and len(value.strip()) < 10:
-            last_page = int(value.strip())
+        if value is not None and _INTEGER.fullmatch(value.strip()):
+            last_page = _int_or_none(value.strip())
     try:
         cards = [_beta_card(card) for card in root.find_all("div", "product-cards")]
     except MissingItem:

@@ -145,6 +145,22 @@ def decide_gama(pages: DataFrame) -> DataFrame:
     )
 
 
+#: Page numbers made from one array.
+_PAGES_TOGETHER = 4096
+
+
+def numbered_pages(listings: DataFrame, last: Column) -> DataFrame:
+    """``listings`` once for every ``page_no`` from 1 to ``last``.
+
+    Numbers are made in blocks, so a listing with very many pages builds no long array."""
+    counted = listings.withColumn("_last", last.cast("long")).where("_last >= 1")
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_last") - 1) / _PAGES_TOGETHER))))
+    first = F.col("_block") * _PAGES_TOGETHER + 1
+    pages = F.sequence(first, F.least(first + _PAGES_TOGETHER - 1, F.col("_last")))
+    numbered = blocks.withColumn("_page", F.explode(pages)).drop("_last", "_block")
+    return numbered.withColumn("page_no", F.col("_page").cast("int")).drop("_page")
+
+
 def decide(pages: DataFrame, retailer: str) -> DataFrame:
     if retailer == "alfa":
         return decide_alfa(pages)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.extract import extract_pages
-from ..operators.paging import LISTING, counter_total, decide, mark_current_crawl, with_page_status
+from ..operators.paging import LISTING, counter_total, decide, mark_current_crawl, numbered_pages, with_page_status
 from ..sources.tables import RETAILERS, landed_pages, shop_categories
 
 PAGE_COLUMNS = [
@@ -190,30 +190,28 @@ def accept_gama_pages(spark: SparkSession, root: str) -> DataFrame:
     return accept_pages(spark, root, "gama")
 
 
-def plan_alfa_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Offset requests of every alfa listing, from the total on its first page."""
-    first = decided_pages(spark, root, "alfa").where(
-        (F.col("page_no") == 1) & F.col("planned_pages").isNotNull()
-    )
-    planned = first.select(
-        *LISTING, "page_size", F.explode(F.sequence(F.lit(1), F.col("planned_pages").cast("int"))).alias("page_no")
-    )
+def offset_pages(decided: DataFrame) -> DataFrame:
+    """Planned pages of every alfa listing with their offsets.
+
+    A total so large that the offsets leave the 32-bit range can't be right, so its
+    listing gets no plan."""
+    size = F.col("page_size").cast("long")
+    first = decided.where((F.col("page_no") == 1) & ((F.col("planned_pages") - 1) * size < 2**31))
+    planned = numbered_pages(first.select(*LISTING, "page_size", "planned_pages"), F.col("planned_pages"))
     return planned.select(
-        *LISTING,
-        F.col("page_no").cast("int").alias("page_no"),
-        ((F.col("page_no") - 1) * F.col("page_size")).cast("int").alias("start"),
-        F.col("page_size").cast("int").alias("sz"),
+        *LISTING, "page_no", ((F.col("page_no") - 1) * F.col("page_size")).cast("int").alias("start"), F.col("page_size").cast("int").alias("sz")
     )
 
 
+def plan_alfa_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Offset requests of every alfa listing, from the total on its first page."""
+    return offset_pages(decided_pages(spark, root, "alfa"))
+
+
 def plan_beta_requests(spark: SparkSession, root: str) -> DataFrame:
     """Numbered page requests of every beta listing, from its first page's pager."""
-    first = decided_pages(spark, root, "beta").where(
-        (F.col("page_no") == 1) & F.col("planned_pages").isNotNull()
-    )
-    return first.select(
-        *LISTING, F.explode(F.sequence(F.lit(1), F.col("planned_pages").cast("int"))).alias("page_no")
-    ).select(*LISTING, F.col("page_no").cast("int").alias("page_no"))
+    first = decided_pages(spark, root, "beta").where("page_no = 1")
+    return numbered_pages(first.select(*LISTING, "planned_pages"), F.col("planned_pages")).select(*LISTING, "page_no")
 
 
 def plan_gama_next_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -284,14 +282,15 @@ def running_rows_by_page(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _listing_outcomes(decided: DataFrame, retailer: str) -> DataFrame:
+def listing_outcomes(decided: DataFrame, retailer: str, also: list | None = None) -> DataFrame:
     """Per listing of the current crawls: kept pages, kept products, the
     page-1 total (alfa) and whether the kept pages cover the whole listing:
     alfa – the kept products reach the page-1 total; beta – every planned
     page was kept and at least one was planned; gama – the last kept page is
-    short."""
+    short.  ``also`` holds further aggregates over a listing's pages."""
     kept_products = F.sum(F.when(F.col("kept"), F.col("products")))
     measures = [
+        *(also or []),
         F.sum(F.col("kept").cast("int")).alias("pages_kept"),
         F.coalesce(kept_products, F.lit(0)).cast("bigint").alias("products_kept"),
     ]
@@ -324,7 +323,7 @@ def listing_completeness(spark: SparkSession, root: str) -> DataFrame:
     outcomes = reduce(
         DataFrame.unionByName,
         [
-            _listing_outcomes(decided_pages(spark, root, r), r).select(
+            listing_outcomes(decided_pages(spark, root, r), r).select(
                 *LISTING, "pages_kept", "products_kept", "expected_total", "complete"
             )
             for r in RETAILERS
@@ -356,23 +355,28 @@ def listing_report(
     retailer in ``failed_retailers`` reports its crawled listings as failed."""
     decided = decided or {}
     failed_retailers = failed_retailers or set()
-    meta = landed_pages(spark, root).select(*LISTING)
-    if date is not None:
-        meta = meta.where(F.col("snapshot_date") == F.lit(date).cast("date"))
-    stores = meta.select("retailer", "store_id", "snapshot_date").distinct()
-    crawled = meta.distinct().withColumn("_landed", F.lit(True))
-    configured = shop_categories(spark, root).select("retailer", "category")
-    universe = stores.join(configured, "retailer")
     outcomes = reduce(
         DataFrame.unionByName,
         [
-            _listing_outcomes(decided[r] if r in decided else decided_pages(spark, root, r, date), r).select(
+            listing_outcomes(decided[r] if r in decided else decided_pages(spark, root, r, date), r).select(
                 *LISTING, "pages_kept", "products_kept"
             )
             for r in RETAILERS
             if r not in failed_retailers
         ],
     )
+    return report_outcomes(spark, root, outcomes, date)
+
+
+def report_outcomes(spark: SparkSession, root: str, outcomes: DataFrame, date=None) -> DataFrame:
+    """Every configured listing of each crawl day with what ``outcomes`` says of it."""
+    meta = landed_pages(spark, root).select(*LISTING)
+    if date is not None:
+        meta = meta.where(F.col("snapshot_date") == F.lit(date).cast("date"))
+    stores = meta.select("retailer", "store_id", "snapshot_date").distinct()
+    crawled = meta.distinct().withColumn("_landed", F.lit(True))
+    configured = shop_categories(spark, root).select("retailer", "category")
+    universe = stores.join(configured, "retailer")
     report = universe.join(crawled, LISTING, "left").join(outcomes, LISTING, "left")
     pages_kept = F.coalesce("pages_kept", F.lit(0)).cast("int")
     products = F.coalesce("products_kept", F.lit(0)).cast("bigint")

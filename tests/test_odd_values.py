@@ -41,6 +41,14 @@ def test_brands_of_many_words_are_learned(spark):
     assert found.label == "Casa da Quinta do Monte"
 
 
+def test_brands_are_found_in_very_long_names(spark):
+    known = spark.createDataFrame([("Casa Boa",), ("Sol",)], "brand string")
+    long = " ".join(f"w{i}" for i in range(30_000)) + " CASA boa"
+    items = spark.createDataFrame([(1, long), (2, "sol"), (3, None), (4, "")], "id long, name string")
+    found = dict(predict_brands(items, ["id"], "name", train_brand_dictionary(known, "brand")).collect())
+    assert found == {1: "Casa Boa", 2: "Sol", 3: None, 4: None}
+
+
 def test_snapshot_paths_are_plain_text(spark, tmp_path):
     folder = tmp_path / "raw" / "beta" / "000001" / "20250101"
     folder.mkdir(parents=True)
