@@ -21,7 +21,7 @@ _NEAR = 0.1
 
 def _line_key(line: Column) -> Column:
     """Key of a line without the white space around it; null if nothing is left."""
-    bare = F.regexp_replace(line, r"^[ \t-\r]+|[ \t-\r]+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\v\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 

@@ -135,3 +135,9 @@ def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for job in (near_duplicate_groups, without_repeated_passages, without_widespread_lines, judged):
         assert job(empty).count() == 0
+
+
+def test_long_runs_of_blanks_end_in_seconds(spark):
+    rows = [(i, f"s{i}", "x" + " " * 1_000_000 + "y\n \t same \r\n") for i in range(12)]
+    found = without_widespread_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r.doc_id: r.n_removed for r in found.select("doc_id", "n_removed").collect()} == {0: 0} | {i: 2 for i in range(1, 12)}
