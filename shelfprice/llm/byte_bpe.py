@@ -28,6 +28,8 @@ _NONE = -1
 _DONE = np.iinfo(np.int64).max
 #: Array cells that the trees of one block of pieces may take.
 _BLOCK_CELLS = 1 << 16
+#: Longer pieces get a tree of plain numbers, as there are too few to merge side by side.
+_LONGEST_TOGETHER = 2048
 
 
 class SegmentTreeBpe:
@@ -43,6 +45,7 @@ class SegmentTreeBpe:
                 left, right = self._ranks.get(token[:cut]), self._ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
+        self._rank_of = pairs
         self._pairs = np.array(sorted(pairs), np.int64)
         self._merged = np.array([pairs[p] for p in self._pairs.tolist()], np.int64)
 
@@ -61,7 +64,8 @@ class SegmentTreeBpe:
             step = max(1, _BLOCK_CELLS // low)
             for k in range(0, len(group), step):
                 block = group[k : k + step]
-                found, counts = self._merge([pieces[i] for i in block.tolist()], low)
+                merge = self._merge if low <= _LONGEST_TOGETHER else self._merge_singly
+                found, counts = merge([pieces[i] for i in block.tolist()], low)
                 rows, ids, sizes = [*rows, block], [*ids, found], [*sizes, counts]
         order = np.argsort(np.concatenate(rows))
         counts = np.concatenate(sizes)
@@ -103,6 +107,50 @@ class SegmentTreeBpe:
         left_over = tokens != _NONE
         return tokens[left_over].astype(np.int32), left_over.sum(axis=1)
 
+    def _merge_singly(self, pieces: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_merge``, one piece after the other."""
+        found = [self._merge_one(piece, size) for piece in pieces]
+        return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
+
+    def _merge_one(self, piece: bytes, size: int) -> list[int]:
+        end, done = len(piece), int(_DONE)
+        # The token at ``end`` stands for "no neighbour"; no pair holds it.
+        tokens = [*self._byte_ids[np.frombuffer(piece, np.uint8)].tolist(), 1 << 31]
+        right, left = list(range(1, end + 2)), list(range(-1, end))
+        rank_of = self._rank_of
+
+        def leaf(at: int) -> int:
+            rank = rank_of.get(tokens[at] << 32 | tokens[right[at]])
+            return done if rank is None else rank * size + at
+
+        tree = [done] * size + [leaf(at) for at in range(end)] + [done] * (size - end)
+        for node in range(size - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(at: int, value: int) -> None:
+            node = at + size
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                value = value if value < other else other
+                node >>= 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
+
+        while tree[1] < done:
+            rank, at = divmod(tree[1], size)
+            gone = right[at]
+            following = right[gone]
+            tokens[at], tokens[gone], right[at] = rank, _NONE, following
+            if following < end:
+                left[following] = at
+            put(gone, done)
+            put(at, leaf(at))
+            if left[at] >= 0:
+                put(left[at], leaf(left[at]))
+        return [token for token in tokens[:end] if token != _NONE]
+
     @staticmethod
     def _leaf(rank: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
         """Orders by rank, then by position."""

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from shelfprice.llm.byte_bpe import decode_ids, encode_texts, read_file
+from shelfprice.llm.byte_bpe import SegmentTreeBpe, decode_ids, encode_texts, read_file
 from shelfprice.llm.packing import Plan, pack_documents
 from shelfprice.llm.token_counts import count_tokens
 
@@ -44,6 +45,18 @@ def test_ids_equal_the_library_and_decode_to_the_text(texts):
     assert {r.doc_id: bytes(r.decoded).decode() for r in decoded} == {i: text or "" for i, text in enumerate(rows)}
 
 
+def test_long_pieces_merge_alike_and_in_seconds():
+    encoder = SegmentTreeBpe(read_file(_file("byte_bpe_50k.tiktoken")))
+    draw = random.Random(6)
+    long = ["".join(draw.choices("abcdeinrst", k=3000)), "a" * 5000, "é" * 2500]
+    ids, sizes = encoder.encode(long)
+    together = [encoder._merge([text.encode()], 8192) for text in long]
+    assert ids.tolist() == [i for found, _ in together for i in found.tolist()] and sizes.tolist() == [n[0] for _, n in together]
+    started = time.monotonic()
+    assert encoder.encode(["x" * 1_000_000])[1].sum() < 1_000_000
+    assert time.monotonic() - started < 60
+
+
 def test_counts_equal_the_library(texts):
     rows, table = texts
     library = Tokenizer.from_file(_file("word_bpe_49k.json"))
