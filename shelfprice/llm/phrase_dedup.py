@@ -6,10 +6,12 @@ occurs in a document with a smaller id goes.  Three steps find them all:
 1. Every passage contains a phrase that its words alone select (the one with the
    smallest key), so two documents with a common passage select a common phrase.  Phrases
    that only one document selects are dropped.
-2. The recurring phrases of each shard of documents are compiled into an
-   Aho-Corasick automaton, which locates all their occurrences in the shard's texts.  A
-   shard has the phrases of its own documents, so automata do not grow with the corpus.
-3. Only passages around an occurrence are compared, by key, across all documents.
+2. Words are written as letters (a byte of their key), so a phrase is a string of 16.  The
+   recurring phrases of each shard of documents are compiled into an Aho-Corasick
+   automaton, which locates all their occurrences in the shard's texts.  A shard has
+   the phrases of its own documents, so automata do not grow with the corpus.
+3. Only passages around an occurrence are compared, by key, across all documents; so
+   different words with one letter cost a comparison and change nothing.
 """
 
 from __future__ import annotations
@@ -23,14 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm import words
-from shelfprice.session import ship_package, written_table
+from shelfprice.session import release_shuffles, ship_package, written_table
 
 #: Words of a phrase.
 PHRASE = 16
-#: Distinct words of a shard become characters from here on, beyond the surrogates.
-_FIRST_CHARACTER = 0xE000
-_CHARACTERS = 0x110000 - _FIRST_CHARACTER
-
 
 def _sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
     """``pick`` (minimum or maximum) of every run of ``width`` values."""
@@ -56,8 +54,13 @@ def _selected(keys: np.ndarray, first: np.ndarray, passage: int) -> np.ndarray:
     return np.flatnonzero((around == phrases) & (around > 0))
 
 
-def _phrase_keys(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents and the keys of the phrases that they select."""
+def _letters(keys: np.ndarray) -> np.ndarray:
+    """One byte for every word."""
+    return (keys >> np.uint64(56)).astype(np.uint8)
+
+
+def _phrases(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents and the phrases that they select."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,9 +70,12 @@ def _phrase_keys(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 keys = words.word_keys(found)
                 starts = _selected(keys, found.first, passage)
                 owner = np.searchsorted(found.first, starts, "right") - 1 + low
-                phrases = words.Runs(keys).keys(starts, PHRASE)
-                one = np.unique(np.stack([owner.astype(np.uint64), phrases]), axis=1) if len(starts) else np.zeros((2, 0), np.uint64)
-                columns = [pa.array(ids[one[0].astype(np.int64)], pa.int64()), pa.array(one[1].view(np.int64))]
+                letters = np.ascontiguousarray(_letters(keys)[starts[:, None] + np.arange(PHRASE)])
+                # A phrase counts once a document.
+                one = np.unique(np.stack([owner, *letters.view(np.int64).T]), axis=1, return_index=True)[1]
+                ends = pa.py_buffer((np.arange(len(one) + 1) * PHRASE).astype(np.int32).tobytes())
+                texts = pa.Array.from_buffers(pa.binary(), len(one), [None, ends, pa.py_buffer(letters[one].tobytes())])
+                columns = [pa.array(ids[owner[one]], pa.int64()), texts]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "phrase"])
 
     return convert
@@ -82,14 +88,12 @@ def _passages(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         for batch in batches:
             ids = batch.column("doc").to_numpy(zero_copy_only=False)
             for low, high, data, offsets in words.text_slices(batch.column("text")):
-                recurring = np.unique(batch.column("phrases")[low:high].flatten().to_numpy().view(np.uint64))
-                if not len(recurring):
-                    continue
+                recurring = batch.column("phrases")[low:high].flatten().unique().to_pylist()
                 found = words.split_words(data, offsets)
                 keys = words.word_keys(found)
                 runs = words.Runs(keys)
                 near = np.zeros(len(keys) + 1, np.int64)
-                at = _occurrences(keys, runs, recurring)
+                at = _occurrences(_letters(keys), recurring)
                 np.add.at(near, np.maximum(at + PHRASE - passage, 0), 1)
                 np.add.at(near, at + 1, -1)
                 starts, _ = words.run_starts(found.first, passage)
@@ -105,21 +109,13 @@ def _passages(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return convert
 
 
-def _occurrences(keys: np.ndarray, runs: words.Runs, recurring: np.ndarray) -> np.ndarray:
-    """Starts of all occurrences of recurring phrases, found by an automaton over words."""
-    phrases = runs.keys(np.arange(len(keys) - PHRASE + 1), PHRASE)
-    at = np.minimum(np.searchsorted(recurring, phrases), len(recurring) - 1)
-    samples = np.unique(np.where(recurring[at] == phrases, phrases, 0), return_index=True)
-    vocabulary = np.unique(keys, return_inverse=True)[1]
-    text = (vocabulary % _CHARACTERS + _FIRST_CHARACTER).astype("<u4").tobytes().decode("utf-32-le")
+def _occurrences(letters: np.ndarray, phrases: list[bytes]) -> np.ndarray:
+    """Starts of all occurrences of the phrases, found by an automaton."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase, start in zip(*(column.tolist() for column in samples)):
-        if phrase:
-            automaton.add_word(text[start : start + PHRASE])
-    if not len(automaton):
-        return np.zeros(0, np.int64)
+    for phrase in phrases:
+        automaton.add_word(phrase.decode("latin-1"))
     automaton.make_automaton()
-    return np.array([end for end, _ in automaton.iter(text)], np.int64) - PHRASE + 1
+    return np.array([end for end, _ in automaton.iter(letters.tobytes().decode("latin-1"))], np.int64) - PHRASE + 1
 
 
 def _without(passage: int, names: list[str], text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -172,7 +168,7 @@ def without_repeated_passages(
         raise ValueError(f"passage must have more than {PHRASE} words")
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    selected = written_table(texts.where("doc IS NOT NULL").mapInArrow(_phrase_keys(passage), "doc long, phrase long"), "phrases")
+    selected = written_table(texts.where("doc IS NOT NULL").mapInArrow(_phrases(passage), "doc long, phrase binary"), "phrases")
     recurring = (
         selected.groupBy("phrase").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high").select("phrase")
     )
@@ -180,6 +176,8 @@ def without_repeated_passages(
     passages = written_table(
         texts.join(by_doc, "doc").mapInArrow(_passages(passage), "doc long, start int, passage long"), "passages"
     )
+    # The texts were shuffled to meet their phrases.
+    release_shuffles(docs.sparkSession)
     earliest = passages.groupBy("passage").agg(F.min("doc").alias("earliest"))
     repeated = (
         passages.join(earliest, "passage")
