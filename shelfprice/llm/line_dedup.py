@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfprice.llm.columns import carried
 from shelfprice.session import cut_lineage
 
 #: Sketches with 2**12 registers have a standard error of 1.6 %; estimates within this
@@ -56,12 +57,15 @@ def without_widespread_lines(
     The document with the smallest id keeps a shared line, so that no text is lost
     altogether, also when whole documents were copied to many sites.  A null text stays null
     and has no lines, a null site is no site, and a row without an id keeps its lines.
-    Repeated rows stay, as do all other columns.
+    Repeated rows stay, as do all other columns but those with the name of an added one.
     """
-    split = F.split(F.col(text_col), "\n")
+    inside, back = carried(docs, [text_col, "n_lines", "n_removed"])
+    named = [F.col(f"`{c}`") for c in (id_col, site_col, text_col)]
+    docs = docs.select(*inside, *[c.alias(name) for c, name in zip(named, ("_id", "_site", "_text"))])
+    split = F.split("_text", "\n")
     lines = cut_lineage(
         docs.select(
-            F.col(id_col).alias("doc"), F.col(site_col).cast("string").alias("site"), F.explode(split).alias("line")
+            F.col("_id").alias("doc"), F.col("_site").cast("string").alias("site"), F.explode(split).alias("line")
         )
         .select("doc", "site", _line_key(F.col("line")).alias("line"))
         .where("line IS NOT NULL AND doc IS NOT NULL")
@@ -72,16 +76,16 @@ def without_widespread_lines(
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set("line").alias("_shared"))
     )
-    own = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains("_shared", _line_key(line)), F.lit(False)))
-    joined = docs.join(shared, F.col(id_col) == F.col("_doc"), "left")
+    joined = docs.join(shared, F.col("_id") == F.col("_doc"), "left")
     size = F.coalesce(F.size(split), F.lit(0))
-    return joined.select(
-        *own,
-        F.when(F.col("_shared").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")).alias(text_col),
-        F.when(F.col(text_col).isNull(), 0).otherwise(size).alias("n_lines"),
-        F.when(F.col("_shared").isNull(), 0).otherwise(size - F.size(kept)).alias("n_removed"),
-    )
+    whole = F.col("_shared").isNull()
+    found = joined.withColumns({
+        "_left": F.when(whole, F.col("_text")).otherwise(F.array_join(kept, "\n")),
+        "n_lines": F.when(F.col("_text").isNull(), 0).otherwise(size),
+        "n_removed": F.when(whole, 0).otherwise(size - F.size(kept)),
+    })
+    return found.select(*back, F.col("_left").alias(text_col), "n_lines", "n_removed")
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:

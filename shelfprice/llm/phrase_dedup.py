@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm import words
+from shelfprice.llm.columns import carried
 from shelfprice.session import release_shuffles, ship_package, written_table
 
 #: Words of a phrase.
@@ -167,7 +168,7 @@ def without_repeated_passages(
     if passage <= PHRASE:
         raise ValueError(f"passage must have more than {PHRASE} words")
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     selected = written_table(texts.where("doc IS NOT NULL").mapInArrow(_phrases(passage), "doc long, phrase binary"), "phrases")
     recurring = (
         selected.groupBy("phrase").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high").select("phrase")
@@ -185,14 +186,16 @@ def without_repeated_passages(
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set("start").alias("_starts"))
     )
-    own = [c for c in docs.columns if c != text_col]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[f"`{c}`" for c in own]).schema)
-    joined = docs.join(repeated, F.col(id_col).cast("long") == F.col("_doc"), "left").select(
-        *[F.col(f"`{c}`") for c in own], F.col(text_col).cast("string").alias(text_col), "_starts"
+    inside, back = carried(docs, [text_col, "n_words", "n_removed"])
+    own = docs.select(*inside)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema)
+    joined = docs.select(*inside, F.col(f"`{id_col}`").cast("long").alias("_id"), F.col(f"`{text_col}`").cast("string").alias("_text")).join(
+        repeated, F.col("_id") == F.col("_doc"), "left"
     )
-    return joined.mapInArrow(
-        _without(passage, own, text_col), f"{fields}, `{text_col}` string, n_words long, n_removed long"
+    cut = joined.select(*own.columns, "_text", "_starts").mapInArrow(
+        _without(passage, own.columns, "_text"), f"{fields}, _text string, n_words long, n_removed long"
     )
+    return cut.select(*back, F.col("_text").alias(text_col), "n_words", "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

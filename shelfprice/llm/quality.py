@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm.chi_square import quantile, share_within
+from shelfprice.llm.columns import carried
 from shelfprice.session import cut_lineage
 
 _SPACES = r"[ \t-\r]+"
@@ -178,21 +179,20 @@ def judged(
     ``max_repeat_percent`` % of the words in repeated runs.  ``distance`` is the squared distance from
     the document's source in its language, null where the base rules failed.  Null
     languages and sources are values like others.  Repeated rows are judged alike and stay.
+    Other columns stay too, but for those with the name of an added one.
     """
-    counted = text_counts(docs, text_col)
+    inside, back = carried(docs, [text_col, *COUNTS, "base_failed", "distance", "kept"])
+    names = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in (lang_col, source_col)]
+    text = F.col(f"`{text_col}`").alias("text")
+    counted = text_counts(docs.select(*inside, text, names[0].alias("_lang"), names[1].alias("_source")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    names = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang_col, source_col)]
     vectors = [value.alias(x) for x, value in zip(_X, _vector())]
-    rows = cut_lineage(
-        counted.select("*", failed.alias("base_failed"), names[0].alias("_lang"), names[1].alias("_source"), *vectors)
-    )
+    rows = cut_lineage(counted.select("*", failed.alias("base_failed"), *vectors))
     estimates = _source_estimates(rows.where("NOT base_failed").select("_lang", "_source", *_X))
     distance = F.when(~F.col("base_failed"), _distance())
     near = F.coalesce(distance <= quantile(CONFIDENCE, len(_X)), F.lit(False))
-    own = [F.col(f"`{c}`") for c in counted.columns]
-    return rows.join(estimates, ["_lang", "_source"], "left").select(
-        *own, "base_failed", distance.alias("distance"), near.alias("kept")
-    )
+    judgements = rows.join(estimates, ["_lang", "_source"], "left").withColumns({"distance": distance, "kept": near})
+    return judgements.select(*back, *COUNTS, "base_failed", "distance", "kept")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -141,3 +141,16 @@ def test_long_runs_of_blanks_end_in_seconds(spark):
     rows = [(i, f"s{i}", "x" + " " * 1_000_000 + "y\n \t same \r\n") for i in range(12)]
     found = without_widespread_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"))
     assert {r.doc_id: r.n_removed for r in found.select("doc_id", "n_removed").collect()} == {0: 0} | {i: 2 for i in range(1, 12)}
+
+
+def test_clashing_columns_pass_through(spark):
+    text = " ".join(f"w{i}" for i in range(60)) + "\nfoot"
+    names = ["_lang", "x0", "m0", "words", "line", "_doc", "_starts", "_shared", "row", "passage"]
+    added = ["n_words", "n_removed", "n_lines", "kept", "distance"]
+    columns = ", ".join(f"{name} string" for name in names + added)
+    rows = [(i, text, "en", f"s{i}", *(names + added)) for i in range(12)]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {columns}")
+    for job in (judged, without_widespread_lines, without_repeated_passages):
+        found = job(table)
+        assert len(set(found.columns)) == len(found.columns)
+        assert all([r[name] for name in names] == names for r in found.collect())
