@@ -21,9 +21,12 @@ from shelfprice.session import written_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    kept = judged(docs.select("doc_id", "text", "lang", "source")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Documents that the quality rules keep, with or without an id; repeated rows stay."""
+    # Rows are told apart by what they are judged by, since an id may be missing or repeated.
+    row = F.xxhash64("text", "lang", "source")
+    judgements = judged(docs.select("doc_id", "text", "lang", "source", row.alias("row")))
+    kept = judgements.where("kept").select("row", F.col("doc_id").alias("id"))
+    return docs.join(kept, (row == F.col("row")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +35,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
+    """One document, that with the smallest id, of each group of near copies.
+
+    Documents without an id stay, and so do all rows of an id that any of them keeps."""
     groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    copies = groups.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("copy"))
+    return docs.join(copies.where("copy").select("doc_id"), "doc_id", "left_anti")
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
