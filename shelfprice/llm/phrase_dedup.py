@@ -10,8 +10,8 @@ occurs in a document with a smaller id goes.  Three steps find them all:
    recurring phrases of each shard of documents are compiled into an Aho-Corasick
    automaton, which locates all their occurrences in the shard's texts.  A shard has
    the phrases of its own documents, so automata do not grow with the corpus.
-3. Only passages around an occurrence are compared, by key, across all documents; so
-   different words with one letter cost a comparison and change nothing.
+3. Only passages whose selected phrase was located are compared, by key, across all
+   documents; so different words with one letter cost a comparison and change nothing.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def _phrases(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _passages(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents, starts and keys of the passages around recurring phrases."""
+    """Documents, starts and keys of the passages that select a recurring phrase."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,12 +93,16 @@ def _passages(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 found = words.split_words(data, offsets)
                 keys = words.word_keys(found)
                 runs = words.Runs(keys)
-                near = np.zeros(len(keys) + 1, np.int64)
-                at = _occurrences(_letters(keys), recurring)
-                np.add.at(near, np.maximum(at + PHRASE - passage, 0), 1)
-                np.add.at(near, at + 1, -1)
                 starts, _ = words.run_starts(found.first, passage)
-                starts = starts[np.cumsum(near)[starts] > 0]
+                if not len(starts):
+                    continue
+                # What repeats elsewhere selects the same phrase there, so that one must recur.
+                phrases, last = runs.keys(np.arange(len(keys) - PHRASE + 1), PHRASE), np.uint64(2**64 - 1)
+                at = _occurrences(_letters(keys), recurring)
+                located = np.full(len(phrases), last)
+                located[at] = phrases[at]
+                width = passage - PHRASE + 1
+                starts = starts[(_sliding(phrases, width, np.minimum) == _sliding(located, width, np.minimum))[starts]]
                 owner = np.searchsorted(found.first, starts, "right") - 1
                 columns = [
                     pa.array(ids[owner + low], pa.int64()),
@@ -186,6 +190,9 @@ def without_repeated_passages(
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set("start").alias("_starts"))
     )
+    # Stored, so that the passages' shuffle files are gone before the texts are shuffled again.
+    repeated = written_table(repeated, "repeated")
+    release_shuffles(docs.sparkSession)
     inside, back = carried(docs, [text_col, "n_words", "n_removed"])
     own = docs.select(*inside)
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema)
