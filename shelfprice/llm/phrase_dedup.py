@@ -6,7 +6,7 @@ occurs in a document with a smaller id goes.  Three steps find them all:
 1. Every passage contains a phrase that its words alone select (the one with the
    smallest key), so two documents with a common passage select a common phrase.  Phrases
    that only one document selects are dropped.
-2. Words are written as letters (a byte of their key), so a phrase is a string of 16.  The
+2. Words are written as letters (four bits of their key), so a phrase is 16 letters.  The
    recurring phrases of each shard of documents are compiled into an Aho-Corasick
    automaton, which locates all their occurrences in the shard's texts.  A shard has
    the phrases of its own documents, so automata do not grow with the corpus.
@@ -56,8 +56,12 @@ def _selected(keys: np.ndarray, first: np.ndarray, passage: int) -> np.ndarray:
 
 
 def _letters(keys: np.ndarray) -> np.ndarray:
-    """One byte for every word."""
-    return (keys >> np.uint64(56)).astype(np.uint8)
+    """One of 16 letters for every word."""
+    return (keys >> np.uint64(60)).astype(np.uint8)
+
+
+#: Places of a phrase's letters in a 64-bit number.
+_SHIFTS = np.arange(4 * (PHRASE - 1), -1, -4, dtype=np.uint64)
 
 
 def _phrases(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -71,12 +75,13 @@ def _phrases(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 keys = words.word_keys(found)
                 starts = _selected(keys, found.first, passage)
                 owner = np.searchsorted(found.first, starts, "right") - 1 + low
-                letters = np.ascontiguousarray(_letters(keys)[starts[:, None] + np.arange(PHRASE)])
+                letters = _letters(keys).astype(np.uint64)
+                phrases = np.zeros(len(starts), np.uint64)
+                for place, shift in enumerate(_SHIFTS):
+                    phrases |= letters[starts + place] << shift
                 # A phrase counts once a document.
-                one = np.unique(np.stack([owner, *letters.view(np.int64).T]), axis=1, return_index=True)[1]
-                ends = pa.py_buffer((np.arange(len(one) + 1) * PHRASE).astype(np.int32).tobytes())
-                texts = pa.Array.from_buffers(pa.binary(), len(one), [None, ends, pa.py_buffer(letters[one].tobytes())])
-                columns = [pa.array(ids[owner[one]], pa.int64()), texts]
+                one = np.unique(np.stack([owner.astype(np.uint64), phrases]), axis=1)
+                columns = [pa.array(ids[one[0].astype(np.int64)], pa.int64()), pa.array(one[1].view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "phrase"])
 
     return convert
@@ -89,7 +94,7 @@ def _passages(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         for batch in batches:
             ids = batch.column("doc").to_numpy(zero_copy_only=False)
             for low, high, data, offsets in words.text_slices(batch.column("text")):
-                recurring = batch.column("phrases")[low:high].flatten().unique().to_pylist()
+                recurring = np.unique(batch.column("phrases")[low:high].flatten().to_numpy().view(np.uint64))
                 found = words.split_words(data, offsets)
                 keys = words.word_keys(found)
                 runs = words.Runs(keys)
@@ -114,11 +119,12 @@ def _passages(passage: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return convert
 
 
-def _occurrences(letters: np.ndarray, phrases: list[bytes]) -> np.ndarray:
+def _occurrences(letters: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     """Starts of all occurrences of the phrases, found by an automaton."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase in phrases:
-        automaton.add_word(phrase.decode("latin-1"))
+    spelled = (phrases[:, None] >> _SHIFTS & np.uint64(15)).astype(np.uint8).tobytes().decode("latin-1")
+    for start in range(0, len(spelled), PHRASE):
+        automaton.add_word(spelled[start : start + PHRASE])
     automaton.make_automaton()
     return np.array([end for end, _ in automaton.iter(letters.tobytes().decode("latin-1"))], np.int64) - PHRASE + 1
 
@@ -173,7 +179,7 @@ def without_repeated_passages(
         raise ValueError(f"passage must have more than {PHRASE} words")
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    selected = written_table(texts.where("doc IS NOT NULL").mapInArrow(_phrases(passage), "doc long, phrase binary"), "phrases")
+    selected = written_table(texts.where("doc IS NOT NULL").mapInArrow(_phrases(passage), "doc long, phrase long"), "phrases")
     recurring = (
         selected.groupBy("phrase").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high").select("phrase")
     )
