@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import gc
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.shelfprice.outputDir"
+#: Folders of the tables that :func:`written_table` has stored in this process.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -71,11 +74,21 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below the checkpoint folder and read back.
 
     Like :func:`cut_lineage`, but stored by column and compressed, for tables that
-    are large and read more than once.  The files stay until the folder is cleared.
+    are large and read more than once.  The files stay until the folder is cleared or
+    the table is given to :func:`drop_written`.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def drop_written(table: DataFrame) -> None:
+    """Deletes the files of a table that :func:`written_table` returned, once nothing reads it any more."""
+    spark, path = table.sparkSession, _written.pop(table)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ship_package(spark: SparkSession) -> None:
