@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm import words
 from shelfprice.llm.columns import carried
-from shelfprice.session import release_shuffles, ship_package, written_table
+from shelfprice.session import drop_written, release_shuffles, ship_package, written_table
 
 #: Words of a phrase.
 PHRASE = 16
@@ -187,7 +187,8 @@ def without_repeated_passages(
     passages = written_table(
         texts.join(by_doc, "doc").mapInArrow(_passages(passage), "doc long, start int, passage long"), "passages"
     )
-    # The texts were shuffled to meet their phrases.
+    # The texts were shuffled to meet their phrases, and neither is needed again.
+    drop_written(selected)
     release_shuffles(docs.sparkSession)
     earliest = passages.groupBy("passage").agg(F.min("doc").alias("earliest"))
     repeated = (
@@ -198,6 +199,7 @@ def without_repeated_passages(
     )
     # Stored, so that the passages' shuffle files are gone before the texts are shuffled again.
     repeated = written_table(repeated, "repeated")
+    drop_written(passages)
     release_shuffles(docs.sparkSession)
     inside, back = carried(docs, [text_col, "n_words", "n_removed"])
     own = docs.select(*inside)
