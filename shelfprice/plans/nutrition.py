@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.prices import strip_text
+from ..functions.text import name_key
 from ..operators.extract import extract_pages
 from ..session import cut_lineage, output_path, path_exists
 from ..sources.tables import product_pages
@@ -211,3 +212,56 @@ def nutrition_changes(spark: SparkSession, root: str) -> DataFrame:
     return both.where(~F.col("value").eqNullSafe(F.col("prev_value"))).select(
         "product_id", "prev_fetch_id", "fetch_id", "field", "prev_value", "value"
     )
+
+
+# Portuguese words that name each allergen, as name keys.
+ALLERGEN_TERMS = {
+    "celery": ["aipo"],
+    "crustaceans": ["crustáceos", "camarão"],
+    "eggs": ["ovo", "ovos"],
+    "fish": ["peixe"],
+    "gluten": ["glúten", "trigo", "centeio", "cevada", "aveia"],
+    "lupin": ["tremoço"],
+    "milk": ["leite", "lactose"],
+    "molluscs": ["moluscos"],
+    "mustard": ["mostarda"],
+    "nuts": ["casca rija", "amêndoa", "avelã", "noz", "nozes", "caju"],
+    "peanuts": ["amendoim", "amendoins"],
+    "sesame": ["sésamo"],
+    "soy": ["soja"],
+    "sulphites": ["sulfitos"],
+}
+ALLERGEN_HEADINGS = ["Ingredientes", "Alergénios"]
+MAY_CONTAIN = "pode conter"
+
+
+def allergens_from(facts: DataFrame) -> DataFrame:
+    """Allergens that each record's description names as contained, or only as possible traces.
+
+    What follows "pode conter" in a sentence is a possible trace.  Both lists are null
+    for a product whose description has neither heading.
+    """
+    texts = [F.col("description")[h] for h in ALLERGEN_HEADINGS]
+    described = F.exists(F.map_keys("description"), lambda h: h.isin(ALLERGEN_HEADINGS))
+    keyed = facts.select("product_id", described.alias("described"), name_key(F.concat_ws(".", *texts)).alias("text"))
+    sentences = F.split("text", r"\.")
+    start = lambda s: F.instr(s, MAY_CONTAIN)
+    # The words "pode conter" stay on both sides, so that each term keeps its neighbours.
+    before = F.transform(sentences, lambda s: F.when(start(s) > 0, F.substr(s, F.lit(1), start(s) + len(MAY_CONTAIN) - 1)).otherwise(s))
+    after = F.transform(sentences, lambda s: F.when(start(s) > 0, F.substr(s, start(s))))
+    sides = keyed.select("product_id", "described", F.array_join(before, ".").alias("before"), F.array_join(after, ".").alias("after"))
+
+    def named(side: str) -> Column:
+        found = [
+            F.when(F.col(side).rlike(rf"(?<![\p{{L}}\p{{Nd}}])(?:{'|'.join(terms)})(?![\p{{L}}\p{{Nd}}])"), allergen)
+            for allergen, terms in sorted(ALLERGEN_TERMS.items())
+        ]
+        return F.when(F.col("described"), F.array_compact(F.array(*found)))
+
+    lists = sides.select("product_id", named("before").alias("contains"), named("after").alias("traces"))
+    return lists.withColumn("traces", F.array_except("traces", "contains"))
+
+
+def product_allergens(spark: SparkSession, root: str) -> DataFrame:
+    """Allergens that every product's current description names as contained or as possible traces."""
+    return allergens_from(nutrition_facts_extract(spark, root))

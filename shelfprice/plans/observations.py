@@ -28,10 +28,10 @@ def on_days(rows: DataFrame, days: list | None) -> DataFrame:
     return rows if days is None else rows.where(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in days]))
 
 
-def landed_prices(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
+def landed_prices(spark: SparkSession, root: str, days: list | None = None, retailers: tuple[str, ...] = RETAILERS) -> DataFrame:
     """Ingested product rows with their listed price as a number."""
     frames = []
-    for retailer in RETAILERS:
+    for retailer in retailers:
         rows = ingest_listings(spark, root, retailer, days)
         if retailer == "alfa":
             price = F.when(F.col("json_ok"), F.col("price"))
@@ -163,11 +163,12 @@ def lowest_price_prior_30_days(spark: SparkSession, root: str) -> DataFrame:
     return prior_low_from(_priced(spark, root))
 
 
-def prior_low_from(priced: DataFrame, days: int = 30) -> DataFrame:
-    """Each priced observation with its key's lowest price of the previous ``days`` days."""
+def prior_low_from(priced: DataFrame, days: int = 30, also: tuple[str, ...] = ()) -> DataFrame:
+    """Each priced observation with its key's lowest price of the previous ``days`` days
+    and the columns ``also``."""
     priced = priced.withColumn("_day", _day_number())
     w = Window.partitionBy(*KEY).orderBy("_day").rangeBetween(-days, -1)
-    out = priced.select(*KEY, "snapshot_date", "price", F.min("price").over(w).alias("prior_low"))
+    out = priced.select(*KEY, "snapshot_date", "price", *also, F.min("price").over(w).alias("prior_low"))
     return out.withColumn("below_prior_low", F.col("price") < F.col("prior_low"))
 
 

@@ -38,10 +38,10 @@ def parse_pack_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_pack_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Amount in g or ml, or a piece count, for every distinct archive name."""
-    return _with_amounts(archive_names(spark, root))
+    return with_amounts(archive_names(spark, root))
 
 
-def _with_amounts(df: DataFrame, corrected: bool = False) -> DataFrame:
+def with_amounts(df: DataFrame, corrected: bool = False) -> DataFrame:
     name = F.col("product_name")
     std = corrected_pack_amount(name) if corrected else standardize_pack_size(parse_pack_size(name))
     # inline(array(...)) evaluates the rule chain once per row; selecting the
@@ -52,7 +52,7 @@ def _with_amounts(df: DataFrame, corrected: bool = False) -> DataFrame:
 def unit_price_report(spark: SparkSession, root: str) -> DataFrame:
     """Standard pack amount and price per g or ml of every gama archive row."""
     rows = snapshot(spark, root, "gama").select("product_name", "product_price")
-    with_amount = _with_amounts(rows)
+    with_amount = with_amounts(rows)
     return with_amount.select(
         F.col("amount").alias("weight_value"),
         F.col("amount_unit").alias("weight_unit"),
@@ -85,7 +85,7 @@ def stored_unit_price_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _unit_prices(spark: SparkSession, root: str, corrected: bool) -> DataFrame:
-    rows = _with_amounts(union_retailer_archive_prices(spark, root), corrected)
+    rows = with_amounts(union_retailer_archive_prices(spark, root), corrected)
     return rows.withColumn("price_per_unit", unit_price(F.col("price"), F.col("amount")))
 
 
@@ -152,7 +152,7 @@ def price_outliers_per_category(spark: SparkSession, root: str) -> DataFrame:
 def label_price_premium(spark: SparkSession, root: str) -> DataFrame:
     """How much more gama products with a label cost per unit than unlabelled
     products of the same category and unit (medians)."""
-    rows = _with_amounts(gama_labelled_rows(spark, root).select("product_name", "product_price", "product_category", "labels"))
+    rows = with_amounts(gama_labelled_rows(spark, root).select("product_name", "product_price", "product_category", "labels"))
     rows = rows.withColumn("ppu", unit_price(F.col("product_price"), F.col("amount"))).where(
         F.col("ppu").isNotNull() & F.col("labels").isNotNull()
     )
@@ -178,7 +178,7 @@ def pack_size_coverage(spark: SparkSession, root: str) -> DataFrame:
         DataFrame.unionByName,
         [snapshot(spark, root, r).select(F.lit(r).alias("retailer"), "product_name") for r in RETAILERS],
     ).where(F.col("product_name").isNotNull()).distinct()
-    sized = _with_amounts(names)
+    sized = with_amounts(names)
     return sized.groupBy("retailer").agg(
         F.count(F.lit(1)).alias("names"),
         F.count("amount").alias("with_amount"),
@@ -237,9 +237,15 @@ def unit_price_history(spark: SparkSession, root: str) -> DataFrame:
         "retailer", "product_id", "snapshot_date", "product_name", "price"
     )
     landed = landed_prices(spark, root).select("retailer", "product_id", "snapshot_date", "product_name", "price")
-    rows = _with_amounts(
+    rows = with_amounts(
         archive.unionByName(landed).where(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
     )
+    return cheapest_per_day(rows)
+
+
+def cheapest_per_day(rows: DataFrame) -> DataFrame:
+    """Each product's row with the lowest price per unit of every day and unit; of equally
+    cheap ones that with the smallest amount."""
     priced = rows.withColumn("price_per_unit", unit_price(F.col("price"), F.col("amount"))).where(
         F.col("price_per_unit").isNotNull()
     )

@@ -7,6 +7,7 @@ driver to infer types and a file with a different layout fails loudly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LISTING_KEYS = ["retailer", "store_id", "category", "snapshot_date"]
@@ -80,6 +81,9 @@ TABLE_SCHEMAS = {
             )
         ],
     ),
+    "merged_snapshot": _fields(
+        ("retailer", S), ("snapshot_date", T.DateType()), ("product_id", S), ("product_name", S), ("price", D), ("file_path", S)
+    ),
 }
 
 
@@ -104,3 +108,11 @@ def product_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot(spark: SparkSession, root: str, retailer: str) -> DataFrame:
     return read_table(spark, root, f"{retailer}_snapshot")
+
+
+def merged_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly rows of all retailers in one layout, with ``store_id`` read from the file path
+    (null where that part isn't six digits)."""
+    store = F.get(F.split("file_path", "/"), F.lit(2))
+    rows = read_table(spark, root, "merged_snapshot")
+    return rows.withColumn("store_id", F.when(store.rlike("^[0-9]{6}$"), store.cast("bigint")))
