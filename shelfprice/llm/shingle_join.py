@@ -42,6 +42,8 @@ from shelfprice.session import cut_lineage, release_shuffles, ship_package
 FRAGMENTS = 8
 #: Fragments looked at to find documents with too many unshared shingles.
 HEAD = 2
+#: Leads drawn for each shingle, three of them in a first step.
+DRAWS = 11
 #: Columns of the parity bitmaps of the head and of the rest, 64 bits each.
 _HEAD_BITMAP = [f"head_bits{i}" for i in range(3)]
 _REST_BITMAP = [f"bits{i}" for i in range(8)]
@@ -171,11 +173,14 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     release_shuffles(sets.sparkSession)
     fragments = sets.select("set_key", "n_shingles", F.posexplode("fragments").alias("fragment", "shingles"))
     links, labels = sets.sparkSession.createDataFrame([], "src long, dst long"), None
-    drawn = [F.xxhash64("set_key", F.lit(draw)) for draw in range(6)]
+    # A set that has a link already is likelier to have more than one drawn from all.
+    drawn = [F.struct("linked", F.xxhash64("set_key", "shingle", F.lit(draw))) for draw in range(DRAWS)]
     for leads in ([F.col("typical")], drawn[:3], drawn[3:], []):
-        met = meetings.withColumn("component", F.col("set_key"))
+        met = meetings.withColumns({"component": F.col("set_key"), "linked": F.lit(False)})
         if labels is not None:
-            met = meetings.join(labels, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+            met = meetings.join(labels, "set_key", "left").withColumns(
+                {"linked": F.col("component").isNotNull(), "component": F.coalesce("component", "set_key")}
+            )
         pairs = _with_leads(met, leads, min_percent) if leads else _across_components(met, min_percent)
         links = cut_lineage(links.unionByName(_linked(pairs, fragments, min_percent)))
         labels = connected_components(links).withColumnRenamed("node", "set_key")
@@ -255,7 +260,8 @@ def _with_leads(met: DataFrame, leads: list[Column], min_percent: int) -> DataFr
     """Pairs of sets with the leads of each shingle that are of another component.
 
     A lead is the set that is last in an order: how typical its shingles are, or one
-    drawn at random, so that a set meets other leads in other shingles and draws.
+    drawn at random, sets with a link first, so that a set meets other leads in other
+    shingles and draws.
     """
     own = [F.struct(lead.alias("order"), "set_key", "component", "n_shingles", "ahead", *_BITMAP) for lead in leads]
     split = met.groupBy("shingle").agg(
