@@ -1,5 +1,8 @@
 """Page parsers on hand-made pages, and the Arrow extraction stage."""
 
+import pyarrow as pa
+
+from shelfprice.operators.extract import PAGES_AT_ONCE, _mapper
 from shelfprice.operators.page_parsers import parse_alfa_page, parse_beta_page, parse_gama_page, parse_product_page
 from shelfprice.plans import landed_jobs
 
@@ -132,3 +135,12 @@ def test_extract_jobs_over_table(spark, scratch):
     }
     totals = {r.page_id: r.total for r in landed_jobs.listing_totals(spark, root).collect()}
     assert totals == {1: 2, 2: 2}
+
+
+def test_a_large_batch_of_pages_is_parsed_and_handed_on_in_small_parts():
+    pages = pa.record_batch({"page_id": list(range(1000)), "html": [beta_page(1)] * 1000})
+    parts = list(_mapper("beta", "html")(iter([pages])))
+    assert max(part.num_rows for part in parts) <= PAGES_AT_ONCE
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [row["page_id"] for row in rows] == list(range(1000))
+    assert all(row["parse_ok"] and len(row["items"]) == 1 for row in rows)
