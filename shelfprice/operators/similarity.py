@@ -1,11 +1,12 @@
 """Exact set-similarity join and groups of similar rows, as DataFrame jobs.
 
 :func:`jaccard_pairs` finds every pair of rows whose token sets have Jaccard
-similarity at least ``t`` without comparing all pairs: tokens are ordered by
-global frequency (rarest first), and two sets with J >= t always share a token
-among the first ``|A| - ceil(t·|A|) + 1`` tokens of each (prefix filtering).
-Candidates come from an equi-join on (prefix token, block key) and are then
-verified exactly, with the size filter ``t·|A| <= |B| <= |A|/t``.
+similarity at least ``t`` without comparing all pairs: the tokens of a set are
+ordered by how many sets of its block hold them (rarest first), and two sets with
+J >= t share ``k`` tokens among the first ``|A| - ceil(t·|A|) + k`` tokens of each
+(prefix filtering).  Candidates come from an equi-join on combinations of ``k``
+such tokens, so names that have only their pack size or their brand in common
+never meet.  Those that can still be similar are then verified exactly.
 """
 
 from __future__ import annotations
@@ -18,42 +19,71 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .components import connected_components
 
+#: Tokens that two sets share before they are compared (the ``k`` above).
+SHARED = 2
+
 
 def jaccard_pairs(nodes: DataFrame, id_col: str, tokens_col: str, block_cols: list[str], threshold: float) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b``, equal (null-safe) block columns and
     Jaccard similarity of their token sets >= ``threshold``."""
     t = Fraction(threshold).limit_denominator(1000)
-    sets = nodes.select(id_col, *block_cols, F.array_distinct(tokens_col).alias("_tokens")).where(
-        F.size("_tokens") > 0
+    block = F.struct(F.lit(0), *[F.col(c).cast("string") for c in block_cols])
+    sets = nodes.select(
+        F.col(id_col).alias("id"), block.alias("block"), F.array_distinct(tokens_col).alias("tokens")
+    ).where(F.size("tokens") > 0)
+    keys = _keys(sets, t)
+    n, m = F.col("l.n"), F.col("r.n")
+    # Tokens ahead of the shared ones are in one of the two sets only.
+    most = F.least(n - F.col("l.ahead"), m - F.col("r.ahead"))
+    candidates = (
+        keys.alias("l")
+        .join(keys.alias("r"), "key")
+        .where(F.col("l.id") < F.col("r.id"))
+        .where(most * (t.numerator + t.denominator) >= (n + m) * t.numerator)
+        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+        .distinct()
     )
-    freq = sets.select(F.explode("_tokens").alias("_tok")).groupBy("_tok").agg(F.count(F.lit(1)).alias("_f"))
-    size = F.size("_tokens")
-    # ceil(t·L) with exact integer arithmetic.
-    need = F.floor((size * t.numerator + (t.denominator - 1)) / t.denominator)
-    prefix_len = size - need + 1
+    left = sets.select(F.col("id").alias("a"), F.col("block").alias("_ba"), F.col("tokens").alias("_ta"))
+    right = sets.select(F.col("id").alias("b"), F.col("block").alias("_bb"), F.col("tokens").alias("_tb"))
+    scored = candidates.join(left, "a").join(right, "b").where(F.col("_ba").eqNullSafe(F.col("_bb")))
+    inter = F.size(F.array_intersect("_ta", "_tb"))
+    union = F.size(F.array_union("_ta", "_tb"))
+    return scored.where(inter * t.denominator >= union * t.numerator).select("a", "b")
+
+
+def _keys(sets: DataFrame, t: Fraction) -> DataFrame:
+    """``key, id, n, ahead``: the pairs of tokens in which similar sets meet.
+
+    ``n`` is the size of the set and ``ahead`` the number of its tokens that come before
+    the second of the pair and are not part of it."""
+    # Only sets of one block are compared, so a token is rare or common within its block.
+    tokens = sets.select("id", F.explode("tokens").alias("token"), "block").select(
+        "id", F.xxhash64("block", "token").alias("token")
+    )
+    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     ranked = (
-        sets.select(id_col, *block_cols, "_tokens", F.explode("_tokens").alias("_tok"))
-        .join(freq, "_tok")
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(id_col).orderBy("_f", "_tok")))
+        tokens.join(common, "token")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("order"))
     )
-    prefixes = ranked.where(F.col("_rank") <= prefix_len).select(
-        id_col, *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")).alias(f"_b{i}") for i, c in enumerate(block_cols)],
-        *[F.col(c).isNull().alias(f"_n{i}") for i, c in enumerate(block_cols)],
-        "_tok", F.size("_tokens").alias("_size"),
+    n = F.col("n")
+    # ceil(t·n) with exact integer arithmetic.
+    need = F.floor((n * t.numerator + (t.denominator - 1)) / t.denominator)
+    # Tokens of no other set come first; they are left out and only counted.
+    prefix = (n - need + SHARED - (n - F.size("order"))).cast("int")
+    # A token that all sets have fills up those with one token only.
+    filled = F.concat(F.transform("order", lambda item: item["token"]), F.array(F.lit(0).cast("long")))
+    lone = n - F.size("order")
+    firsts = (
+        sets.select("id", F.size("tokens").alias("n"))
+        .join(ranked, "id")
+        .select("id", "n", lone.alias("lone"), F.when(prefix >= SHARED, F.slice(filled, F.lit(1), prefix)).alias("prefix"))
+        .select("*", F.posexplode("prefix").alias("place", "one"))
     )
-    keys = ["_tok"] + [f"_b{i}" for i in range(len(block_cols))] + [f"_n{i}" for i in range(len(block_cols))]
-    left = prefixes.withColumnRenamed(id_col, "a").withColumnRenamed("_size", "_na")
-    right = prefixes.withColumnRenamed(id_col, "b").withColumnRenamed("_size", "_nb")
-    near = (F.col("_na") * t.numerator <= F.col("_nb") * t.denominator) & (
-        F.col("_nb") * t.numerator <= F.col("_na") * t.denominator
+    later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
+    return firsts.select("id", "n", "lone", "place", "one", F.posexplode(later).alias("gap", "two")).select(
+        F.xxhash64("one", "two").alias("key"), "id", "n", (F.col("lone") + F.col("place") + F.col("gap")).alias("ahead")
     )
-    candidates = left.join(right, keys).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
-    la = sets.select(F.col(id_col).alias("a"), F.col("_tokens").alias("_ta"))
-    lb = sets.select(F.col(id_col).alias("b"), F.col("_tokens").alias("_tb"))
-    scored = candidates.join(la, "a").join(lb, "b")
-    inter = F.size(F.array_intersect("_ta", "_tb"))
-    union = F.size(F.array_union("_ta", "_tb"))
-    return scored.where(inter * t.denominator >= union * t.numerator).select("a", "b")
 
 
 def similar_groups(

@@ -3,13 +3,14 @@
 import itertools
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.operators.components import connected_components
-from shelfprice.operators.similarity import jaccard_pairs, similar_groups
+from shelfprice.operators.similarity import _keys, jaccard_pairs, similar_groups
 from shelfprice.operators.tiers import optimal_three_cuts, three_tiers
 
 WORDS = ["arroz", "agulha", "extra", "bio", "gama", "beta", "500", "g", "1kg", "premium", "light", "o'lima"]
@@ -37,6 +38,17 @@ def test_jaccard_pairs_match_brute_force(spark):
     assert got == want
 
 
+def test_names_that_share_their_pack_size_only_are_not_compared(spark):
+    # The pack size is rarer than any other word of all names, yet every name of its block has it.
+    words = [[f"{part}{i // 20 if part == 'a' else i % 20}" for part in "ab"] for i in range(400)]
+    names = [(f"{pack}-{i}", [*own, "x", "y", pack], pack) for i, own in enumerate(words) for pack in ("1kg", "2kg", "3kg")]
+    df = spark.createDataFrame(names, "id string, tokens array<string>, block string")
+    keys = _keys(df, Fraction(4, 5))
+    met = keys.alias("l").join(keys.alias("r"), "key").where("l.id < r.id").select("l.id", "r.id").distinct().count()
+    # Names that share both own words or one of them and a common one, not all 239,400 pairs of a block.
+    assert met <= 3 * 400 * 38 / 2
+
+
 def test_components_match_brute_force(spark):
     rnd = random.Random(4)
     nodes = [f"v{i:02d}" for i in range(40)]
