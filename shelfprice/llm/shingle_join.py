@@ -238,21 +238,28 @@ def _rarest(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _may_link(a: str, b: str, min_percent: int) -> Column:
-    """False where sizes, bitmaps or the shingles ahead rule a link out.
+def _apart(a: str, b: str) -> Column:
+    """The least number of shingles that one of two sets has and the other lacks.
 
-    Linked sets pass in the first shingle they share, though perhaps not in later ones.
+    It is right in the first shingle that the sets share, though perhaps not in later ones.
     """
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    ahead = F.col(f"{a}.ahead") + F.col(f"{b}.ahead")
 
     def differing(columns: list[str]) -> Column:
         return reduce(add, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in columns))
 
-    apart = F.greatest(ahead, differing(_HEAD_BITMAP).cast("long")) + differing(_REST_BITMAP)
+    ahead = F.col(f"{a}.ahead") + F.col(f"{b}.ahead")
+    return F.greatest(ahead, differing(_HEAD_BITMAP).cast("long")) + differing(_REST_BITMAP)
+
+
+def _may_link(a: str, b: str, min_percent: int) -> Column:
+    """False where sizes, bitmaps or the shingles ahead rule a link out.
+
+    Linked sets pass in the first shingle they share, though perhaps not in later ones.
+    """
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     # |A ^ B| <= (n + m) * (100 - p) / (100 + p) for every linked pair.
     return (100 * F.least(n, m) >= min_percent * F.greatest(n, m)) & (
-        apart * (100 + min_percent) <= (n + m) * (100 - min_percent)
+        _apart(a, b) * (100 + min_percent) <= (n + m) * (100 - min_percent)
     )
 
 
@@ -261,7 +268,8 @@ def _with_leads(met: DataFrame, leads: list[Column], min_percent: int) -> DataFr
 
     A lead is the set that is last in an order: how typical its shingles are, or one
     drawn at random, sets with a link first, so that a set meets other leads in other
-    shingles and draws.
+    shingles and draws.  One link is enough to merge two components, so only the pair
+    that seems closest is given for each two of them.
     """
     own = [F.struct(lead.alias("order"), "set_key", "component", "n_shingles", "ahead", *_BITMAP) for lead in leads]
     split = met.groupBy("shingle").agg(
@@ -269,13 +277,15 @@ def _with_leads(met: DataFrame, leads: list[Column], min_percent: int) -> DataFr
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
+    share = _apart("a", "b") / (F.col("a.n_shingles") + F.col("b.n_shingles"))
     return (
         met.alias("a")
         .join(split.where("low != high").select("shingle", F.inline("leads")).alias("b"), "shingle")
         .where("a.component != b.component")
         .where(_may_link("a", "b", min_percent))
-        .select(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))
-        .distinct()
+        .groupBy(F.least("a.component", "b.component").alias("low"), F.greatest("a.component", "b.component").alias("high"))
+        .agg(F.min(F.struct(share.alias("apart"), F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))).alias("pair"))
+        .select("pair.src", "pair.dst")
     )
 
 

@@ -6,11 +6,12 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfprice.llm.line_dedup import without_widespread_lines
 from shelfprice.llm.phrase_dedup import without_repeated_passages
 from shelfprice.llm.quality import COUNTS, judged, text_counts
-from shelfprice.llm.shingle_join import near_duplicate_groups
+from shelfprice.llm.shingle_join import _BITMAP, _with_leads, near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, shingle string, length long"
@@ -63,6 +64,20 @@ def test_near_duplicate_groups_match_all_pairs(spark, size, percent):
     assert len(found) == len(rows)
 
 
+def test_two_groups_that_meet_are_compared_once(spark):
+    zero = F.lit(0).cast("long")
+    met = spark.range(40).select(
+        F.col("id").alias("set_key"),
+        (F.col("id") % 2).alias("component"),
+        F.lit(7).alias("shingle"),
+        F.lit(100).cast("long").alias("n_shingles"),
+        *[zero.alias(c) for c in ["ahead", *_BITMAP]],
+    )
+    pairs = _with_leads(met, [F.col("set_key"), -F.col("set_key")], 85).collect()
+    assert len(pairs) == 1
+    assert (pairs[0].src + pairs[0].dst) % 2 == 1
+
+
 def test_repeated_passages_match_plain_search(spark):
     rows, passage = _documents(3), 20
     words = {row[0]: WORD.findall(row[1] or "") for row in rows}
