@@ -19,8 +19,9 @@ Which pairs are counted is decided exactly, by what a link implies:
 Copies with equal sets are one node.  Thousands of near copies are not compared
 with each other: where documents meet in a shingle, all are first compared with
 one of them (the most typical, then others), links are merged into components,
-and at last only documents of different components are compared.  The components
-are those of all links.
+then every component is compared with the closest other one, and at last only
+documents of components that are still apart are compared.  The components are
+those of all links.
 """
 
 from __future__ import annotations
@@ -173,21 +174,41 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     release_shuffles(sets.sparkSession)
     fragments = sets.select("set_key", "n_shingles", F.posexplode("fragments").alias("fragment", "shingles"))
     links, labels = sets.sparkSession.createDataFrame([], "src long, dst long"), None
-    # A set that has a link already is likelier to have more than one drawn from all.
-    drawn = [F.struct("linked", F.xxhash64("set_key", "shingle", F.lit(draw))) for draw in range(DRAWS)]
-    for leads in ([F.col("typical")], drawn[:3], drawn[3:], []):
-        met = meetings.withColumns({"component": F.col("set_key"), "linked": F.lit(False)})
-        if labels is not None:
-            met = meetings.join(labels, "set_key", "left").withColumns(
-                {"linked": F.col("component").isNotNull(), "component": F.coalesce("component", "set_key")}
-            )
-        pairs = _with_leads(met, leads, min_percent) if leads else _across_components(met, min_percent)
+
+    def compare(pairs: DataFrame) -> None:
+        nonlocal links, labels
         links = cut_lineage(links.unionByName(_linked(pairs, fragments, min_percent)))
         labels = connected_components(links).withColumnRenamed("node", "set_key")
         release_shuffles(sets.sparkSession)
+
+    # A set that has a link already is likelier to have more than one drawn from all.
+    drawn = [F.struct("linked", F.xxhash64("set_key", "shingle", F.lit(draw))) for draw in range(DRAWS)]
+    for leads in ([F.col("typical")], drawn[:3], drawn[3:]):
+        compare(_with_leads(_with_components(meetings, labels), leads, min_percent))
+    near = cut_lineage(_across_components(_with_components(meetings, labels), min_percent))
+    release_shuffles(sets.sparkSession)
+    # While most of the closest pairs are links, they spare comparing all pairs of the components that they merge.
+    compared, linked = 0, 0
+    while 2 * linked >= compared:
+        closest, before = cut_lineage(_closest(_still_apart(near, labels))), links.count()
+        if not (compared := closest.count()):
+            return labels
+        compare(closest)
+        linked = links.count() - before
+        near = near.join(closest, ["src", "dst"], "left_anti")
+    compare(_still_apart(near, labels).select("src", "dst"))
     return labels
 
 
+def _with_components(meetings: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``meetings`` with the component of each set, itself if it has no link yet."""
+    if labels is None:
+        return meetings.withColumns({"component": F.col("set_key"), "linked": F.lit(False)})
+    return meetings.join(labels, "set_key", "left").withColumns(
+        {"linked": F.col("component").isNotNull(), "component": F.coalesce("component", "set_key")}
+    )
+
+
 def _meetings(sets: DataFrame, min_percent: int) -> DataFrame:
     """Sets and the shingles in which linked sets meet.
 
@@ -290,7 +311,7 @@ def _with_leads(met: DataFrame, leads: list[Column], min_percent: int) -> DataFr
 
 
 def _across_components(met: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs of different components that meet in a shingle and may be linked."""
+    """All pairs of different components that may be linked, and in how many shingles they ``meet``."""
     return (
         met.alias("a")
         .join(
@@ -299,7 +320,27 @@ def _across_components(met: DataFrame, min_percent: int) -> DataFrame:
             & (F.col("a.component") < F.col("b.component"))
             & _may_link("a", "b", min_percent),
         )
-        .select(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))
+        .groupBy(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("meet"))
+    )
+
+
+def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose sets are of different components, with both ``components``."""
+    for end in ("src", "dst"):
+        of_end = labels.select(F.col("set_key").alias(end), F.col("component").alias(f"{end}_component"))
+        pairs = pairs.join(of_end, end, "left")
+    ends = [F.coalesce("src_component", "src"), F.coalesce("dst_component", "dst")]
+    return pairs.where(ends[0] != ends[1]).select("src", "dst", "meet", F.array(*ends).alias("components"))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """For every component its pair that meets most often, so never more pairs than components."""
+    return (
+        pairs.select(F.explode("components").alias("component"), F.struct("meet", "src", "dst").alias("pair"))
+        .groupBy("component")
+        .agg(F.max("pair").alias("pair"))
+        .select("pair.src", "pair.dst")
         .distinct()
     )
 

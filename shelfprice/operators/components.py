@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.session import cut_lineage
+from shelfprice.session import cut_lineage, release_shuffles
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -34,6 +34,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     while (state := _state(links)) != before:
         before = state
         links = cut_lineage(_to_smaller(_to_larger(links)))
+        release_shuffles(edges.sparkSession)
     roots = links.select(F.col("v").alias("node")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))

@@ -8,6 +8,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
+from shelfprice.llm import shingle_join
 from shelfprice.llm.line_dedup import without_widespread_lines
 from shelfprice.llm.phrase_dedup import without_repeated_passages
 from shelfprice.llm.quality import COUNTS, judged, text_counts
@@ -64,6 +65,22 @@ def test_near_duplicate_groups_match_all_pairs(spark, size, percent):
     assert len(found) == len(rows)
 
 
+def test_near_copies_that_no_lead_has_linked_are_not_all_compared(spark, monkeypatch):
+    base = [f"w{i}" for i in range(200)]
+    rows = [(n, " ".join([*base[: 5 * n], f"own{n}", *base[5 * n + 1 :]])) for n in range(40)]
+    compared, linked = [], shingle_join._linked
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "_linked", counted)
+    monkeypatch.setattr(shingle_join, "_with_leads", lambda met, *_: met.sparkSession.createDataFrame([], "src long, dst long"))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 40
+    assert sum(compared) < 100  # of 780 pairs
+
+
 def test_two_groups_that_meet_are_compared_once(spark):
     zero = F.lit(0).cast("long")
     met = spark.range(40).select(
