@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm import words
 from shelfprice.operators.components import connected_components
-from shelfprice.session import cut_lineage, release_shuffles, ship_package
+from shelfprice.session import cut_lineage, drop_written, release_shuffles, ship_package, written_table
 
 #: The global order is cut into this many fragments of equal width.
 FRAGMENTS = 8
@@ -80,13 +80,15 @@ def near_duplicate_groups(
     holders = _with_shared_shingles(heads, members, min_percent)
     release_shuffles(docs.sparkSession)
     texts = rows.join(holders.select("doc").distinct(), "doc", "left_semi")
-    sets = cut_lineage(
+    sets = written_table(
         texts.mapInArrow(_sets(shingle_words, FRAGMENTS), _SCHEMA)
         .join(holders.select("set_key"), "set_key", "left_semi")
-        .dropDuplicates(["set_key"])
+        .dropDuplicates(["set_key"]),
+        "shingle_sets",
     )
     release_shuffles(docs.sparkSession)
     labels = _components(sets, min_percent)
+    drop_written(sets)
     labelled = members.join(labels, "set_key", "left").select(
         "doc",
         "n_shingles",
@@ -170,33 +172,48 @@ def _with_shared_shingles(heads: DataFrame, members: DataFrame, min_percent: int
 
 def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     """``set_key, component`` of all sets that are linked with another."""
-    meetings = cut_lineage(_meetings(sets, min_percent))
+    meetings = written_table(_meetings(sets, min_percent), "meetings")
     release_shuffles(sets.sparkSession)
     fragments = sets.select("set_key", "n_shingles", F.posexplode("fragments").alias("fragment", "shingles"))
-    links, labels = sets.sparkSession.createDataFrame([], "src long, dst long"), None
-
-    def compare(pairs: DataFrame) -> None:
-        nonlocal links, labels
-        links = cut_lineage(links.unionByName(_linked(pairs, fragments, min_percent)))
-        labels = connected_components(links).withColumnRenamed("node", "set_key")
+    components = labels = None
+
+    def compare(pairs: DataFrame) -> int:
+        """Merges the components that the pairs link, and returns the number of links."""
+        nonlocal components, labels
+        links = written_table(_linked(pairs, fragments, min_percent), "links")
+        found = links.count()
+        if components is None:
+            components = connected_components(links)
+        elif found:
+            # What was linked before is told by each set's component.
+            before = components
+            components = connected_components(links.union(before))
+            drop_written(before)
+        labels = components.withColumnRenamed("node", "set_key")
+        drop_written(links)
         release_shuffles(sets.sparkSession)
+        return found
 
     # A set that has a link already is likelier to have more than one drawn from all.
     drawn = [F.struct("linked", F.xxhash64("set_key", "shingle", F.lit(draw))) for draw in range(DRAWS)]
     for leads in ([F.col("typical")], drawn[:3], drawn[3:]):
         compare(_with_leads(_with_components(meetings, labels), leads, min_percent))
-    near = cut_lineage(_across_components(_with_components(meetings, labels), min_percent))
+    near = written_table(_across_components(_with_components(meetings, labels), min_percent), "near_pairs")
+    drop_written(meetings)
     release_shuffles(sets.sparkSession)
     # While most of the closest pairs are links, they spare comparing all pairs of the components that they merge.
     compared, linked = 0, 0
-    while 2 * linked >= compared:
-        closest, before = cut_lineage(_closest(_still_apart(near, labels))), links.count()
-        if not (compared := closest.count()):
-            return labels
-        compare(closest)
-        linked = links.count() - before
-        near = near.join(closest, ["src", "dst"], "left_anti")
-    compare(_still_apart(near, labels).select("src", "dst"))
+    while 2 * linked >= compared and not near.isEmpty():
+        closest = written_table(_closest(_still_apart(near, labels)), "closest_pairs")
+        compared, linked = closest.count(), compare(closest)
+        rest = _still_apart(near.join(closest, ["src", "dst"], "left_anti"), labels).select("src", "dst", "meet")
+        rest = written_table(rest, "near_pairs")
+        drop_written(near)
+        drop_written(closest)
+        near = rest
+    if not near.isEmpty():
+        compare(near.select("src", "dst"))
+    drop_written(near)
     return labels
 
 

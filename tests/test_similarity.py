@@ -76,6 +76,28 @@ def test_components_of_a_long_chain(spark):
     assert len(found) == 300 and {r.component for r in found} == {0}
 
 
+def test_components_of_few_edges_take_few_tasks(spark):
+    """Many partitions must not make every step over a small table as many tasks."""
+    partitions, context = 40, spark.sparkContext
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    edges = spark.range(12).selectExpr("id AS src", "id + 1 AS dst")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        context.setJobGroup("few-edges", "components of few edges")
+        found = connected_components(edges).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(13)}
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("few-edges") for s in status.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := status.getStageInfo(s)))
+    assert tasks < 30 * partitions
+
+
 def _brute_cuts(values, weights):
     best = None
     m = len(values)
